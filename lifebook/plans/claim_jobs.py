@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lifebook.operators import claims as C
 from lifebook.operators import experience as E
 from lifebook.operators.graduation import mortality_graduation as _graduation
-from lifebook.plans.inputs import book, claims, life_table, raw
+from lifebook.plans.inputs import VALID_INPUTS_SQL, book, claims, life_table, raw
 from lifebook.sources import loaders
 from lifebook.sources.conform import conform_claims
 from lifebook.sources.storage import append_table, read_table, replace_table, warehouse
@@ -113,3 +113,108 @@ def cascade_delete_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def mortality_graduation(spark: SparkSession, data_dir: str) -> DataFrame:
     vb = book(spark, data_dir)
     return _graduation(vb, claims(spark, data_dir, vb))
+
+
+# Reference SQL (DuckDB) of the claim jobs at their default parameters.
+LOAD_CLAIMS_SQL = VALID_INPUTS_SQL + "SELECT * FROM valid_claims"
+
+CONFORM_TYPES_SQL = """
+SELECT claim_id, policy_id, claim_amount,
+       CASE WHEN regexp_full_match(accident_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(accident_date, '%Y-%m-%d') AS DATE) END AS accident_date,
+       report_delay_days, received_at
+FROM claims
+"""
+
+DUPLICATE_CLAIMS_SQL = VALID_INPUTS_SQL + """
+SELECT policy_id, count(*) AS claim_count, sum(claim_amount) AS total_claim_amount,
+       min(accident_date) AS first_accident_date, max(accident_date) AS last_accident_date
+FROM valid_claims GROUP BY policy_id HAVING count(*) >= 2
+"""
+
+EXPERIENCE_BY_CELL_SQL = VALID_INPUTS_SQL + """
+SELECT holder_age AS age, holder_gender AS gender, is_smoker, count(*) AS policy_count,
+       sum(qx) AS expected_deaths,
+       count(*) FILTER (WHERE policy_id IN (SELECT policy_id FROM valid_claims)) AS actual_deaths,
+       CASE WHEN sum(qx) <> 0 THEN count(*) FILTER (WHERE policy_id IN (SELECT policy_id FROM valid_claims))
+            / sum(qx) END AS ae_ratio
+FROM joined_book GROUP BY 1, 2, 3
+"""
+
+EXPERIENCE_BY_ACCIDENT_YEAR_SQL = VALID_INPUTS_SQL + """
+SELECT CAST(year(accident_date) AS INTEGER) AS accident_year, count(*) AS claim_count,
+       count(DISTINCT policy_id) AS claimed_policies, sum(claim_amount) AS amount_total,
+       (SELECT coalesce(sum(qx), 0) FROM joined_book) AS expected_deaths,
+       CASE WHEN (SELECT coalesce(sum(qx), 0) FROM joined_book) <> 0
+            THEN count(DISTINCT policy_id) / (SELECT sum(qx) FROM joined_book) END AS ae_ratio
+FROM valid_claims GROUP BY 1
+"""
+
+REPORT_DELAY_TRIANGLE_SQL = VALID_INPUTS_SQL + """
+SELECT CAST(year(accident_date) AS INTEGER) AS accident_year,
+       CAST(year(accident_date + report_delay_days) - year(accident_date) AS INTEGER) AS development_year,
+       count(*) AS claim_count, sum(claim_amount) AS claim_amount
+FROM valid_claims GROUP BY 1, 2
+"""
+
+CLAIMS_BY_ACCIDENT_MONTH_SQL = VALID_INPUTS_SQL + """
+SELECT CAST(date_trunc('month', accident_date) AS DATE) AS month, count(*) AS claim_count,
+       sum(claim_amount) AS claim_amount_total, avg(report_delay_days) AS mean_report_delay
+FROM valid_claims GROUP BY 1
+"""
+
+REPORT_DELAY_FIT_SQL = VALID_INPUTS_SQL + """
+SELECT CAST(year(accident_date) AS INTEGER) AS accident_year, count(*) AS claim_count,
+       avg(report_delay_days) AS mean_delay,
+       CASE WHEN avg(report_delay_days) > 0 THEN ln(1 + 1 / avg(report_delay_days)) END AS rate,
+       CASE WHEN avg(report_delay_days) > 0 THEN ln(2) / ln(1 + 1 / avg(report_delay_days)) END AS median_days
+FROM valid_claims GROUP BY 1
+"""
+
+CLAIM_STATUS_RECONCILIATION_SQL = VALID_INPUTS_SQL + """,
+counted AS (
+    SELECT b.policy_id, b.status, count(c.claim_id) AS claim_count
+    FROM valid_book b LEFT JOIN valid_claims c USING (policy_id) GROUP BY b.policy_id, b.status)
+SELECT policy_id, status, claim_count,
+       CASE WHEN status = 'Claimed' AND claim_count = 0 THEN 'claimed_without_claim'
+            ELSE 'claim_not_marked' END AS issue
+FROM counted
+WHERE (status = 'Claimed' AND claim_count = 0) OR (status IS DISTINCT FROM 'Claimed' AND claim_count > 0)
+"""
+
+MARK_CLAIMED_SQL = VALID_INPUTS_SQL + """
+SELECT policy_id, CASE WHEN policy_id IN (SELECT policy_id FROM valid_claims) THEN 'Claimed' ELSE status END AS status
+FROM valid_book
+"""
+
+_VALID_DEATHS_SQL = """,
+dated AS (
+    SELECT policy_id, try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS accident_date,
+           report_delay_days
+    FROM (SELECT DISTINCT * FROM deaths)
+    WHERE year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND 31),
+first_death AS (
+    SELECT d.policy_id, b.sum_assured AS claim_amount, d.accident_date, d.report_delay_days
+    FROM dated d JOIN valid_book b USING (policy_id)
+    WHERE d.accident_date IS NOT NULL AND d.report_delay_days >= 0
+    QUALIFY row_number() OVER (PARTITION BY d.policy_id ORDER BY d.accident_date, d.report_delay_days) = 1)
+"""
+
+CLAIMS_FROM_DEATHS_SQL = VALID_INPUTS_SQL + _VALID_DEATHS_SQL + """
+SELECT 'CLM-' || CAST(2000 + row_number() OVER (ORDER BY CAST(substr(policy_id, 5) AS BIGINT), policy_id) AS VARCHAR)
+       AS claim_id, policy_id, claim_amount, accident_date, report_delay_days
+FROM first_death
+"""
+
+BOOK_UPDATE_FROM_DEATHS_SQL = VALID_INPUTS_SQL + _VALID_DEATHS_SQL + """,
+new_claims AS (SELECT policy_id FROM first_death WHERE policy_id NOT IN (SELECT policy_id FROM valid_claims)),
+all_claims AS (SELECT policy_id FROM valid_claims UNION ALL SELECT policy_id FROM new_claims),
+counted AS (SELECT policy_id, count(*) AS n FROM all_claims GROUP BY policy_id)
+SELECT b.policy_id, CASE WHEN c.n > 0 THEN 'Claimed' ELSE b.status END AS status, coalesce(c.n, 0) AS claim_count
+FROM valid_book b LEFT JOIN counted c USING (policy_id)
+"""
+
+CASCADE_DELETE_POLICIES_SQL = VALID_INPUTS_SQL + """
+SELECT b.policy_id, (SELECT count(*) FROM valid_claims c WHERE c.policy_id = b.policy_id) AS claims_removed
+FROM valid_book b WHERE b.policy_id IN (SELECT policy_id FROM policy_deletions WHERE policy_id IS NOT NULL)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lifebook.operators import book as B
-from lifebook.plans.inputs import book, raw
+from lifebook.plans.inputs import VALID_INPUTS_SQL, book, raw
 from lifebook.sources.storage import append_table, read_table, replace_table, warehouse
 
 
@@ -44,3 +44,47 @@ def policy_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     root = warehouse(spark)
     replace_table(merged, root, "policies")
     return read_table(spark, root, "policies").select(*B.BOOK_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the new-business jobs.
+RATED_SUBMISSIONS_SQL = """,
+sub_latest AS (
+    SELECT * FROM (SELECT DISTINCT * FROM policy_submissions) WHERE policy_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY policy_id ORDER BY submitted_at DESC, submission_id DESC) = 1),
+sub_valid AS (
+    SELECT *, is_smoker = 1 AS smoker,
+           0.00035 * exp((holder_age - 18) * 0.075) * CASE WHEN holder_gender = 'Male' THEN 1.2 ELSE 1 END
+           * CASE WHEN is_smoker = 1 THEN 2.3 ELSE 1 END * sum_assured AS net
+    FROM sub_latest
+    WHERE holder_name IS NOT NULL AND holder_age BETWEEN 18 AND 80 AND holder_gender IN ('Male', 'Female')
+      AND is_smoker IN (0, 1) AND sum_assured > 0 AND (isfinite(sum_assured) OR isinf(sum_assured))),
+rated AS (
+    SELECT policy_id, submission_id, holder_name, holder_age, holder_gender, smoker AS is_smoker, sum_assured,
+           round_even((net + 120) + net * 0.15, 0) AS annual_premium,
+           CASE WHEN NOT smoker AND holder_age < 35 THEN 'Preferred'
+                WHEN smoker OR holder_age > 55 THEN 'Substandard' ELSE 'Standard' END AS risk_class,
+           'Active' AS status
+    FROM sub_valid)
+"""
+
+RATE_NEW_BUSINESS_SQL = VALID_INPUTS_SQL + RATED_SUBMISSIONS_SQL + "SELECT * FROM rated"
+
+APPEND_NEW_BUSINESS_SQL = VALID_INPUTS_SQL + RATED_SUBMISSIONS_SQL + """
+SELECT * FROM valid_book
+UNION ALL
+SELECT policy_id, holder_name, holder_age, holder_gender, is_smoker, sum_assured, annual_premium, risk_class, status
+FROM rated WHERE policy_id NOT IN (SELECT policy_id FROM valid_book)
+"""
+
+POLICY_UPSERT_MERGE_SQL = VALID_INPUTS_SQL + RATED_SUBMISSIONS_SQL + """
+SELECT coalesce(r.policy_id, b.policy_id) AS policy_id,
+       CASE WHEN r.policy_id IS NOT NULL THEN r.holder_name ELSE b.holder_name END AS holder_name,
+       CASE WHEN r.policy_id IS NOT NULL THEN r.holder_age ELSE b.holder_age END AS holder_age,
+       CASE WHEN r.policy_id IS NOT NULL THEN r.holder_gender ELSE b.holder_gender END AS holder_gender,
+       CASE WHEN r.policy_id IS NOT NULL THEN r.is_smoker ELSE b.is_smoker END AS is_smoker,
+       CASE WHEN r.policy_id IS NOT NULL THEN r.sum_assured ELSE b.sum_assured END AS sum_assured,
+       CASE WHEN r.policy_id IS NOT NULL THEN r.annual_premium ELSE b.annual_premium END AS annual_premium,
+       CASE WHEN r.policy_id IS NOT NULL THEN r.risk_class ELSE b.risk_class END AS risk_class,
+       CASE WHEN b.policy_id IS NOT NULL THEN b.status ELSE 'Active' END AS status
+FROM valid_book b FULL OUTER JOIN rated r ON r.policy_id = b.policy_id
+"""

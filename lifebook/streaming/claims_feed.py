@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lifebook.functions.columns import CLAIMED, age_cohort, exact_date, failed_rules
 from lifebook.operators.joins import cell_join
 from lifebook.plans.inputs import book as valid_book_of
-from lifebook.plans.inputs import life_table
+from lifebook.plans.inputs import VALID_INPUTS_SQL, life_table
 from lifebook.sources.loaders import UNKNOWN_POLICY, claim_checks
 from lifebook.sources.schemas import RAW_SCHEMAS
 from lifebook.sources.storage import append_table, read_table, table_exists
@@ -262,3 +262,45 @@ def claims_stream_actual_vs_expected(spark: SparkSession, data_dir: str) -> Data
                                                   life_table(spark, data_dir), root)
     query.awaitTermination()
     return cohort_totals(spark, root, static)
+
+
+# Reference SQL (DuckDB) of the final tables of the claim-feed jobs, stated
+# as batch queries over the whole feed.
+CLAIMS_STREAM_INGEST_SQL = VALID_INPUTS_SQL + "SELECT * FROM valid_claims"
+
+CLAIMS_STREAM_MARK_CLAIMED_SQL = VALID_INPUTS_SQL + """
+SELECT policy_id, CASE WHEN policy_id IN (SELECT policy_id FROM valid_claims) THEN 'Claimed' ELSE status END AS status
+FROM valid_book
+"""
+
+CLAIMS_STREAM_ACTUAL_VS_EXPECTED_SQL = VALID_INPUTS_SQL + """
+SELECT CASE WHEN holder_age BETWEEN 20 AND 34 THEN '20-34' WHEN holder_age BETWEEN 35 AND 49 THEN '35-49'
+            WHEN holder_age BETWEEN 50 AND 64 THEN '50-64' ELSE '65+' END AS age_cohort,
+       count(*) AS total_policies, sum(qx) AS expected_deaths,
+       count(*) FILTER (WHERE policy_id IN (SELECT policy_id FROM valid_claims)) AS actual_deaths
+FROM joined_book GROUP BY 1
+"""
+
+CLAIMS_STREAM_MONTHLY_SQL = VALID_INPUTS_SQL + """,
+on_time AS (
+    SELECT * FROM claims
+    WHERE NOT coalesce(
+        CASE WHEN regexp_full_match(accident_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN epoch_us(received_at) > epoch_us(CAST(CAST(try_strptime(accident_date, '%Y-%m-%d') AS DATE)
+                                                        AS TIMESTAMP)) + 365 * 86400000000 END, false)),
+on_time_latest AS (
+    SELECT * FROM (SELECT DISTINCT * FROM on_time)
+    QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY received_at DESC,
+                               policy_id, claim_amount, accident_date, report_delay_days) = 1),
+on_time_valid AS (
+    SELECT claim_amount, CAST(try_strptime(accident_date, '%Y-%m-%d') AS DATE) AS accident_date
+    FROM on_time_latest
+    WHERE policy_id IN (SELECT policy_id FROM valid_book)
+      AND claim_amount > 0 AND (isfinite(claim_amount) OR isinf(claim_amount))
+      AND regexp_full_match(accident_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND try_strptime(accident_date, '%Y-%m-%d') IS NOT NULL
+      AND report_delay_days >= 0)
+SELECT CAST(date_trunc('month', accident_date) AS DATE) AS month, count(*) AS claim_count,
+       sum(claim_amount) AS claim_amount_total
+FROM on_time_valid GROUP BY 1
+"""

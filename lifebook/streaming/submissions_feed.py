@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lifebook.functions.columns import failed_rules
 from lifebook.operators.book import RATED_COLUMNS, rate_submissions, submission_checks
+from lifebook.plans.new_business import RATE_NEW_BUSINESS_SQL
 from lifebook.sources.schemas import RAW_SCHEMAS
 from lifebook.sources.storage import append_table
 from lifebook.streaming.feeds import current_versions, epoch_batch, run_latest_versions, run_sink, stream_root, \
@@ -60,3 +61,7 @@ def submissions_stream_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     keyless.awaitTermination()
     rating.awaitTermination()
     return current_rated(spark, root)
+
+
+# Reference SQL (DuckDB) of the final rated table, as a batch query over the whole feed.
+SUBMISSIONS_STREAM_RATE_SQL = RATE_NEW_BUSINESS_SQL
