@@ -57,8 +57,11 @@ def _valid_rows(raw: DataFrame, keys, columns, checks, flag: str = "is_smoker")
 def _rejected_rows(raw: DataFrame, keys, columns, checks) -> DataFrame:
     """Distinct raw rows that are not loaded, each with the rules it fails."""
     distinct_rows = raw.select(*columns).dropDuplicates()
-    conflicts = (_single_version(raw, keys, columns).filter("conflict")
-                 .select(*[F.col(f"row.{k}").alias(f"_k_{k}") for k in keys], F.lit(True).alias("_conflict")))
+    # a key conflicts when it holds two or more distinct rows; counting the
+    # distinct rows per key shuffles only the keys, partially aggregated
+    conflicts = (distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
+                 .filter(F.col("_versions") > 1)
+                 .select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.lit(True).alias("_conflict")))
     cond = None
     for k in keys:
         c = distinct_rows[k].eqNullSafe(conflicts[f"_k_{k}"])
