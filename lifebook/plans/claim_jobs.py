@@ -10,7 +10,7 @@ from lifebook.operators.graduation import mortality_graduation as _graduation
 from lifebook.plans.inputs import VALID_INPUTS_SQL, book, claims, life_table, raw
 from lifebook.sources import loaders
 from lifebook.sources.conform import conform_claims
-from lifebook.sources.storage import append_table, read_table, replace_table, warehouse
+from lifebook.sources.storage import append_table, materialize, read_table, replace_table, warehouse
 
 
 def load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +84,11 @@ def claims_from_deaths(spark: SparkSession, data_dir: str, start: int = 2001) ->
 def book_update_from_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append claims for new deaths to the ``claims`` table, write the marked
     book as a new ``policies`` snapshot, and return each policy's final status
-    and claim count."""
-    vb = book(spark, data_dir)
-    valid = claims(spark, data_dir, vb)
+    and claim count.
+
+    The valid book and claims feed three writes, so each is built once."""
+    vb = materialize(book(spark, data_dir))
+    valid = materialize(claims(spark, data_dir, vb))
     new_claims, updated, _ = C.book_update_from_deaths(raw(spark, data_dir, "deaths"), raw(spark, data_dir, "claims"),
                                                        vb, valid)
     root = warehouse(spark)
@@ -99,10 +101,13 @@ def book_update_from_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_delete_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove each requested policy and its claims; write the book and claims
-    without them and the unmatched requests; return the removed policies."""
-    vb = book(spark, data_dir)
+    without them and the unmatched requests; return the removed policies.
+
+    The valid book and claims feed three writes and the result, so each is
+    built once."""
+    vb = materialize(book(spark, data_dir))
     removed, book_after, claims_after, unmatched = C.cascade_delete(
-        raw(spark, data_dir, "policy_deletions"), vb, claims(spark, data_dir, vb))
+        raw(spark, data_dir, "policy_deletions"), vb, materialize(claims(spark, data_dir, vb)))
     root = warehouse(spark)
     replace_table(book_after, root, "policies")
     replace_table(claims_after, root, "claims")

@@ -47,6 +47,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's shared checkpoint folder and read it from there.
+
+    For a result that a job reads several times (several writes, or several
+    passes): its lineage - scans, validation shuffles - runs once, every
+    later read sees the same rows, and a lost executor costs a re-read of the
+    checkpoint files rather than a recomputation from the feeds.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def warehouse(spark: SparkSession) -> str:
     """Root folder for the tables the jobs write."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)
