@@ -145,6 +145,35 @@ def claims_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_totals(spark, root)
 
 
+def late_claims(spark: SparkSession, root: str) -> DataFrame:
+    """The rows the monthly job set aside as late, one per (claim_id, received_at),
+    with how many whole days after the accident each arrived."""
+    day_us = 86_400_000_000
+    schema = RAW_SCHEMAS["claims"]
+    rows = spark.read.schema(schema).parquet(f"{root}/late_claims").dropDuplicates(["claim_id", "received_at"])
+    accident = exact_date("accident_date")
+    after = F.floor((F.unix_micros("received_at") - F.unix_date(accident).cast("bigint") * F.lit(day_us))
+                    / F.lit(float(day_us))).cast("bigint")
+    return rows.select("claim_id", "policy_id", accident.alias("accident_date"), "received_at",
+                       after.alias("days_after_accident"),
+                       (after - F.lit(LATE_AFTER_DAYS)).alias("days_over_limit"))
+
+
+def claims_stream_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims the monthly stream set aside for arriving more than a year after
+    the accident, with how late each arrived.
+
+    Runs (or resumes) the monthly job on the same checkpoint, so the report
+    lists exactly what that job excluded from its totals.
+    """
+    path = f"{data_dir.rstrip('/')}/claims.parquet"
+    root = stream_root(spark, "claims_monthly", path)
+    late, main = run_claims_monthly(spark, claim_feed(spark, path), valid_book_of(spark, data_dir), root)
+    late.awaitTermination()
+    main.awaitTermination()
+    return late_claims(spark, root)
+
+
 # ---------------------------------------------------------- claimed-policy flags
 
 def claimed_flag_changes(spark: SparkSession, root: str, validated: DataFrame, epoch: int) -> DataFrame:
@@ -304,3 +333,21 @@ SELECT CAST(date_trunc('month', accident_date) AS DATE) AS month, count(*) AS cl
        sum(claim_amount) AS claim_amount_total
 FROM on_time_valid GROUP BY 1
 """
+
+_LATE_ROWS_SQL = """
+WITH dated AS (
+    SELECT *, CAST(try_strptime(accident_date, '%Y-%m-%d') AS DATE) AS accident_day FROM claims
+    WHERE regexp_full_match(accident_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+late AS (
+    SELECT DISTINCT claim_id, policy_id, accident_day, received_at,
+           CAST(floor((epoch_us(received_at) - epoch_us(CAST(accident_day AS TIMESTAMP))) / 86400000000) AS BIGINT)
+               AS days_after_accident
+    FROM dated
+    WHERE epoch_us(received_at) > epoch_us(CAST(accident_day AS TIMESTAMP)) + 365 * 86400000000)
+"""
+
+CLAIMS_STREAM_LATE_REPORT_SQL = _LATE_ROWS_SQL + """
+SELECT claim_id, policy_id, accident_day AS accident_date, received_at, days_after_accident,
+       days_after_accident - 365 AS days_over_limit
+FROM late
+"""
