@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifebook.operators.experience import claimed_policies
+from lifebook.sources.storage import materialize
 
 FIT_SCHEMA = "gender string, is_smoker boolean, base double, growth double, policies bigint, deaths bigint"
 
@@ -97,7 +98,8 @@ def mortality_graduation(book: DataFrame, claims: DataFrame) -> DataFrame:
     """Fitted base and growth per segment with a death and at least two distinct ages."""
     # ship the fitting code with the task, so executors need no copy of this package
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    cells = cell_exposure(book, claims)
+    # one row per book cell, read twice below: build it once
+    cells = materialize(cell_exposure(book, claims))
     seg = ["gender", "is_smoker"]
     stats = cells.groupBy(*seg).agg(F.sum("deaths").alias("_d"), F.countDistinct("age").alias("_ages"))
     eligible = cells.join(stats.filter((F.col("_d") > 0) & (F.col("_ages") >= 2)).select(*seg), seg, "left_semi")
