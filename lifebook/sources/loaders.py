@@ -27,6 +27,7 @@ from lifebook.functions.columns import exact_date, failed_rules
 from lifebook.functions.rules import (CLAIM_COLUMNS, CLAIM_REQUIRED, LIFE_COLUMNS, LIFE_REQUIRED, POLICY_COLUMNS,
                                       POLICY_REQUIRED, claim_value_rules, life_value_rules, policy_value_rules,
                                       row_checks)
+from lifebook.sources.storage import materialize
 
 KEY_CONFLICT = "key_conflict"
 UNKNOWN_POLICY = "foreign_key:policy_id"
@@ -145,9 +146,15 @@ def valid_claims(raw: DataFrame, book: DataFrame) -> DataFrame:
 
 
 def load_claims(raw: DataFrame, book: DataFrame) -> LoadResult:
+    """Valid and rejected latest claim versions.
+
+    Both outputs come from the latest versions flagged against the book; that
+    flagged set (one row per claim) is built once, so writing both outputs
+    validates the book once rather than once per output.
+    """
     latest = latest_claim_versions(raw)
     ids = book.select("policy_id", F.lit(True).alias("_known"))
-    flagged = latest.join(ids, "policy_id", "left")
+    flagged = materialize(latest.join(ids, "policy_id", "left"))
     checks = claim_checks() + [(UNKNOWN_POLICY, F.col("_known").isNull())]
     rules = failed_rules(checks)
     valid = _canonical_claims(flagged.filter(F.size(rules) == 0))
