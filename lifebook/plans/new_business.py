@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lifebook.operators import book as B
 from lifebook.plans.inputs import VALID_INPUTS_SQL, book, raw
-from lifebook.sources.storage import append_table, read_table, replace_table, warehouse
+from lifebook.sources.storage import append_table, materialize, read_table, replace_table, warehouse
 
 
 def rated_submissions(spark: SparkSession, data_dir: str):
@@ -24,9 +24,13 @@ def rate_new_business(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_business(spark: SparkSession, data_dir: str, batch: str = "new-business") -> DataFrame:
     """Append rated rows with new keys to the ``policies`` table (as one named
     batch, so a rerun appends nothing twice); list the rejected ones in
-    ``new_business_rejected``; return the new book."""
-    vb = book(spark, data_dir)
+    ``new_business_rejected``; return the new book.
+
+    The valid book feeds three writes and the rated rows two, so each is
+    built once."""
+    vb = materialize(book(spark, data_dir))
     rated, _ = rated_submissions(spark, data_dir)
+    rated = materialize(rated)
     new_rows, rejected = B.append_new_business(vb, rated)
     root = warehouse(spark)
     replace_table(vb, root, "policies")
