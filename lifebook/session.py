@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC timestamps (claim arrival times are UTC)
 # and adaptive execution, which coalesces small shuffle partitions, splits
 # skewed ones and turns joins against small runtime results into broadcasts.
+# Jobs that read one derived table several times checkpoint it to the shared
+# checkpoint folder; the cleaner removes those files once they are unused.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
