@@ -42,9 +42,13 @@ _POWERS = _powers(_BASE, _BLOCK + 1)
 _INVERSES = _powers(_INVERSE, _BLOCK + 1)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the index of each row's first word (with a closing total)."""
-    inside = ~_SEPARATOR[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the index of each row's first word (with a closing total).
+
+    ``separator`` tells for each byte value whether it stands between words.
+    """
+    inside = ~separator[data]
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
