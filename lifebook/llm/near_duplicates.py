@@ -209,18 +209,24 @@ def _groups(families: DataFrame) -> DataFrame:
     return alone.unionAll(cut)
 
 
+def row_key():
+    """Column expression: a hash of a document's id and text, the same for repeated rows only."""
+    return F.xxhash64("doc_id", "text")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
     """Group documents whose ``width``-word shingle sets overlap by ``threshold`` percent or more.
 
     ``docs`` has doc_id and text; other columns are ignored.  Returns a row for
     each row of ``docs``: doc_id, n_shingles, component_id (the smallest doc_id
-    reachable over links, its own included) and kept (doc_id = component_id).
+    reachable over links, its own included), kept (doc_id = component_id) and
+    row_key.
 
     A text without words is linked with nothing.  Repeated rows have the same
     result each.  A row without doc_id takes part; it is kept only if no row
     of its component has an id.
     """
-    docs = docs.select("doc_id", "text").withColumn("row_key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    docs = docs.select("doc_id", "text").withColumn("row_key", row_key())
     prints = saved(docs.mapInArrow(_fingerprints(width), "row_key long, doc_id long, n_shingles long, set_key long, "
                                                          "signature binary"), "fingerprints")
     sets = saved(prints.filter("n_shingles > 0").groupBy("set_key").agg(
@@ -239,16 +245,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     named = sets.join(linked, sets.set_key == linked.node).select("set_key", "doc_id", "component")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = named.join(smallest, "component").select("set_key", "component_id")
-    # sets with one id each need no class: only those with links or copies are looked up
     copies = sets.join(classes, "set_key", "left").select(
-        F.col("set_key").alias("key"), F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.col("component_id").isNotNull().alias("in_class"))
+        F.col("set_key").alias("key"), F.coalesce("component_id", "doc_id").alias("component_id"))
     return (prints.join(copies, prints.set_key == copies.key, "left")
             .select(prints.doc_id, "n_shingles",
-                    F.when(F.col("key").isNull(), prints.doc_id).otherwise(F.col("component_id")).alias("component_id"))
+                    F.when(F.col("key").isNull(), prints.doc_id).otherwise(F.col("component_id")).alias("component_id"),
+                    prints.row_key)
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of the stored documents: three-word shingles, 85 percent overlap."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), width=3, threshold=85)
+    found = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), width=3, threshold=85)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")

@@ -1,0 +1,135 @@
+"""Secrets left in texts, found by pattern and confirmed by a random forest.
+
+Words long enough to hold a key and with a digit in them are candidates; most
+are harmless (addresses, numbers, file names).  A random forest tells them
+apart by what the value looks like - length, characters and the changes
+between their kinds, how much of it common letter groups cover, whether it is
+part of a path or address - and by the words beside it.  All of it runs as
+DataFrame expressions and Spark's own forest.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lifebook.llm.shared import saved
+
+LEAST_LENGTH = 12         # characters of a candidate word
+LABELLED_FINDINGS = 20_000  # findings that the forest is trained on, at most about
+COMMON_GROUPS = 300       # three-letter groups that count as ordinary language
+DICTIONARY_ROWS = 2_000   # texts that those are counted in
+TREES, DEPTH = 30, 6
+MASK = "[secret]"
+
+# names of settings that hold credentials, and of values that only look like them
+CREDENTIAL = r"(?i)pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|auth|credential|bearer"
+FINGERPRINT = r"(?i)sha\d*|md5|commit|checksum|digest|etag|uuid|guid|isbn|revision"
+# formats that issuers give to their keys: cloud access keys, code hosting, chat, payment
+ISSUED = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^[sr]k_(live|test)_[A-Za-z0-9]{16,}$"
+ADDRESS = r"@|://|^www\.|\.[a-z]{2,4}(/|$)"
+
+FEATURES = ["length", "digits", "capitals", "changes", "hexadecimal", "covered", "path", "address", "named", "fingerprint"]
+
+
+def candidates(docs: DataFrame) -> DataFrame:
+    """Words that may hold a secret: row_key, doc_id, position (of the word, from 0), value, name and before.
+
+    ``value`` is the word without quotes, brackets and a leading ``name=``;
+    ``before`` has the two preceding words.  A null or empty text has none.
+    """
+    row_key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    # each word beside its place and the two words before it
+    words = F.split("text", r"[\x20\x09-\x0D]+")
+    beside = F.arrays_zip(words.alias("word"), F.sequence(F.lit(0), F.size(words)).alias("position"),
+                          F.concat(F.array(F.lit("")), words).alias("last"),
+                          F.concat(F.array(F.lit(""), F.lit("")), words).alias("second"))
+    long = F.filter(beside, lambda w: (F.length(w["word"]) >= LEAST_LENGTH) & w["word"].rlike("[0-9]"))
+    found = (docs.filter(F.col("text").rlike("[0-9]")).select("doc_id", row_key.alias("row_key"), F.explode(long).alias("w"))
+             .select("doc_id", "row_key", "w.position", "w.word", F.concat_ws(" ", "w.second", "w.last").alias("before")))
+    name = F.regexp_extract("word", r"""^["'({\[<]*([A-Za-z][A-Za-z0-9_.-]{1,40})["']?[=:]""", 1)
+    bare = F.regexp_replace("word", r"""^["'({\[<]*[A-Za-z][A-Za-z0-9_.-]{1,40}["']?[=:]+(?!//)""", "")
+    value = F.regexp_replace(bare, r"^[^A-Za-z0-9+/_-]+|[^A-Za-z0-9+/=_-]+$", "")
+    return found.select("doc_id", "row_key", "position", "before", name.alias("name"), value.alias("value")).filter(
+        F.length("value") >= LEAST_LENGTH)
+
+
+def common_groups(docs: DataFrame) -> list[str]:
+    """The most frequent three-letter groups in the words of up to DICTIONARY_ROWS texts."""
+    words = docs.filter("text is not null").limit(DICTIONARY_ROWS).select(
+        F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
+    groups = words.groupBy("word").count().select("count", F.explode(F.expr(
+        "transform(sequence(1, length(word) - 2), i -> substring(word, i, 3))")).alias("letters"))
+    top = groups.groupBy("letters").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "letters").limit(COMMON_GROUPS)
+    return [r.letters for r in top.collect()]
+
+
+def described(found: DataFrame, common: list[str]) -> DataFrame:
+    """Add the forest's features to candidates."""
+    share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / F.length("value")
+    near = F.concat_ws(" ", "before", "name")
+    covered = F.regexp_count(F.lower("value"), F.lit("|".join(common) or r"\z.")) * 3 / F.length("value")
+    number: dict[str, Column] = {
+        "length": F.length("value"), "digits": share("[0-9]"), "capitals": share("[A-Z]"),
+        "changes": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])"),
+        "hexadecimal": F.col("value").rlike("^[0-9a-fA-F]+$"), "covered": covered, "path": share("[/.\\\\]"),
+        "address": F.col("value").rlike(ADDRESS), "named": near.rlike(CREDENTIAL), "fingerprint": near.rlike(FINGERPRINT)}
+    return found.withColumns({k: c.cast("double") for k, c in number.items()})
+
+
+def labelled(found: DataFrame) -> DataFrame:
+    """Label candidates that a rule can settle (1: secret, 0: harmless) and leave out the others."""
+    random = (F.col("digits") > 0.15) & (F.col("changes") > 0.1) & (F.col("address") == 0)
+    label = (F.when(F.col("value").rlike(ISSUED), 1.0)
+             .when((F.col("named") == 1) & (F.col("fingerprint") == 0) & random, 1.0)
+             .when((F.col("address") == 1) | (F.col("covered") > 0.5) | (F.col("named") == 0), 0.0))
+    return found.withColumn("label", label).filter("label is not null")
+
+
+def train_forest(findings: DataFrame) -> PipelineModel | None:
+    """Fit the forest on described findings with a ``label``; None unless both labels occur."""
+    total, secrets = findings.agg(F.count("*"), F.sum("label")).first()
+    if not secrets or secrets == total:
+        return None
+    if total > LABELLED_FINDINGS:
+        limit = int(1_000_000 * LABELLED_FINDINGS / total)
+        findings = findings.filter(F.pmod(F.xxhash64("value"), F.lit(1_000_000)) < limit)
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=5, labelCol="label", featuresCol="features")
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(findings)
+
+
+def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
+    """Secrets in ``docs`` (doc_id, text): doc_id, row_key, position of the word and value.
+
+    The forest learns from ``findings``: columns value, before, name and label.
+    Without them it learns from candidates of ``docs`` that a rule can settle.
+    Where there is only one kind of label to learn from, that rule decides.
+    """
+    docs = docs.select("doc_id", "text")
+    common = common_groups(docs)
+    found = saved(described(candidates(docs), common), "candidates")
+    model = train_forest(labelled(found) if findings is None else described(findings, common))
+    if model is None:
+        return labelled(found).filter("label = 1").select("doc_id", "row_key", "position", "value")
+    return model.transform(found).filter("prediction = 1").select("doc_id", "row_key", "position", "value")
+
+
+def mask_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with every secret in its text replaced by a mark; all rows and columns stay."""
+    secrets = find_secrets(docs).groupBy("row_key").agg(F.sort_array(F.collect_set("value"), asc=False).alias("secrets"))
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    clean = F.aggregate("secrets", F.col("row.text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+    return rows.join(secrets, F.col("key") == F.col("row_key"), "left").select(
+        *[F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(clean).alias(c) if c == "text" else F.col("row")[c].alias(c)
+          for c in docs.columns])
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in the stored documents: doc_id, position of the word, length of the value and its SHA-256."""
+    found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
+    return found.select("doc_id", "position", F.length("value").alias("length"),
+                        F.sha2(F.col("value").cast("binary"), 256).alias("value_sha256"))
