@@ -28,7 +28,7 @@ TRAINING_TEXTS = 400     # texts that the weights are fitted on, at most about
 TRAINING_LETTERS = 2_000  # taken of each
 STEPS, BATCH = 500, 64
 COMMON_WORDS = 1 << 18   # most frequent words whose counts every task holds; the others are joined
-KNOWN_WORDS = 300_000    # words whose subwords a worker remembers
+KNOWN_WORDS = 150_000    # words whose subwords a worker remembers
 WORD_SHARE = 0.7         # weight of the corpus counts in a word's chance
 
 

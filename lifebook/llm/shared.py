@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lifebook.sources.storage import checkpoint_dir
 
 # text handled at once inside a task; bounds the memory of the array steps
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lifebook.llm.shared import SLICE_BYTES, text_slices
 
-KNOWN_WORDS = 400_000  # words that a worker remembers before it starts afresh
+KNOWN_WORDS = 150_000  # words that a worker remembers before it starts afresh
 SHORT = 64             # letters of a word up to which words are merged together
 _NEVER = np.int64(1) << 40
 
