@@ -77,3 +77,13 @@ joined_book AS (
     SELECT b.*, l.qx FROM valid_book b JOIN valid_life l
       ON l.age = b.holder_age AND l.gender = b.holder_gender AND l.is_smoker = b.is_smoker)
 """
+
+# Reference SQL: the death probabilities of each age and the two after it, where
+# the life table holds all three (a gap in a segment leaves no row before it).
+CONSECUTIVE_RATES_SQL = """,
+three AS (
+    SELECT age, gender, is_smoker, qx AS q0, second AS q1, third AS q2
+    FROM (SELECT *, lead(qx) OVER segment AS second, lead(qx, 2) OVER segment AS third, lead(age, 2) OVER segment AS last_age
+          FROM valid_life WINDOW segment AS (PARTITION BY gender, is_smoker ORDER BY age))
+    WHERE last_age - age = 2)
+"""

@@ -42,15 +42,21 @@ class LoadResult:
 
 
 def _single_version(raw: DataFrame, keys: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
-    """One row per key with ``row`` (the smallest version) and ``conflict``."""
-    row = F.struct(*columns)
+    """One row per key: the smallest version and ``conflict``.
+
+    The keys stay the columns grouped by, so the result keeps their
+    partitioning and a later join on them does not shuffle it again.
+    """
+    others = [c for c in columns if c not in keys]
+    row = F.struct(*others)
     return (raw.groupBy(*keys)
             .agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-            .select(F.col("lo").alias("row"), (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflict")))
+            .select(*keys, *[F.col(f"lo.{c}").alias(c) for c in others],
+                    (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflict")))
 
 
 def _valid_rows(raw: DataFrame, keys, columns, checks, flag: str = "is_smoker") -> DataFrame:
-    resolved = _single_version(raw, keys, columns).filter(~F.col("conflict")).select("row.*")
+    resolved = _single_version(raw, keys, columns).filter(~F.col("conflict"))
     valid = resolved.filter(F.size(failed_rules(checks)) == 0)
     return valid.withColumn(flag, F.col(flag) == 1).select(*columns)
 
@@ -61,11 +67,11 @@ def _rejected_rows(raw: DataFrame, keys, columns, checks) -> DataFrame:
     # a key conflicts when it holds two or more distinct rows; counting the
     # distinct rows per key shuffles only the keys, partially aggregated
     conflicts = (distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
-                 .filter(F.col("_versions") > 1)
+                 .filter(F.col("_versions") > 1).dropna(subset=list(keys))  # rows without a key share none
                  .select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.lit(True).alias("_conflict")))
     cond = None
     for k in keys:
-        c = distinct_rows[k].eqNullSafe(conflicts[f"_k_{k}"])
+        c = distinct_rows[k] == conflicts[f"_k_{k}"]
         cond = c if cond is None else cond & c
     flagged = distinct_rows.join(conflicts, cond, "left")
     rules = F.array_union(failed_rules(checks),

@@ -96,9 +96,12 @@ def _write_marker(spark: SparkSession, table_dir: str, version: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(version.encode("utf-8")))
     out.close()
-    if fs.exists(marker):
-        fs.delete(marker, False)
-    fs.rename(tmp, marker)
+    # one step replaces the marker, so a job stopped at any point leaves a published version
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(marker), how)
 
 
 def table_dir(root: str, name: str) -> str:

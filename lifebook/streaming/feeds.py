@@ -46,7 +46,17 @@ def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
-    """Output and checkpoint folder of a feed job, one per (job, source)."""
+    """Output and checkpoint folder of a feed job, one per job and source.
+
+    The file source never reads a path again.  A feed that is a single file
+    and has been replaced is therefore a new source, known by its length and
+    time of change, and is read from the start.
+    """
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.isFile(jpath):
+        status = fs.getFileStatus(jpath)
+        source = f"{source}?{status.getLen()}-{status.getModificationTime()}"
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return f"{warehouse(spark)}/streams/{name}/{digest}"
 
