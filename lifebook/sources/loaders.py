@@ -65,7 +65,7 @@ def _rejected_rows(raw: DataFrame, keys, columns, checks) -> DataFrame:
     """Distinct raw rows that are not loaded, each with the rules it fails."""
     distinct_rows = raw.select(*columns).dropDuplicates()
     # a key conflicts when it holds two or more distinct rows; counting the
-    # distinct rows per key shuffles only the keys, partially aggregated
+    # distinct rows per key needs the rows shuffled once to remove repeats
     conflicts = (distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
                  .filter(F.col("_versions") > 1).dropna(subset=list(keys))  # rows without a key share none
                  .select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.lit(True).alias("_conflict")))

@@ -9,8 +9,9 @@ incremental updates: monthly totals, policy statuses and cohort totals.
 
 Incremental updates need, for the claims a batch changes, the version they
 had before the batch.  That is read from the versions table restricted to the
-batch's keys (a semi-join against a small key set), so a batch costs in
-proportion to its own size plus one filtered scan, not a rebuild of the table.
+batch's keys (a semi-join against a small key set), so a batch does not
+rebuild the table.  It still validates the book and scans the versions table,
+so very small batches cost more than their size suggests.
 """
 
 from __future__ import annotations
