@@ -16,6 +16,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from lifebook.llm.shared import SLICE_BYTES, text_slices
 
 KNOWN_WORDS = 150_000  # words that a worker remembers before it starts afresh
 SHORT = 64             # letters of a word up to which words are merged together
+BEGINNING = 4          # letters that bound how long a token from there can be
 _NEVER = np.int64(1) << 40
 
 # white space as Unicode defines it
@@ -60,11 +62,12 @@ class WordTokenizer:
         self.pieces = regex.compile(split.replace(r"\s", _SPACE))
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.letters = str.maketrans({chr(b): c for b, c in _byte_letters().items()})
-        # letters of the longest token that begins with given three (a token of up to two is always tried)
+        # letters of the longest token that begins with given letters (shorter tokens are always tried)
         self.reach: dict[str, int] = {}
         for token in self.vocab:
             letters = token.removesuffix(self.end) or token
-            self.reach[letters[:3]] = max(self.reach.get(letters[:3], 2), len(letters))
+            begin = letters[:BEGINNING]
+            self.reach[begin] = max(self.reach.get(begin, 0), len(letters))
 
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         size = len(self.names)
@@ -83,24 +86,39 @@ class WordTokenizer:
         # ids of single letters by code point, inside a word and at its end
         self.inside, self.last = (np.array([self.vocab.get(chr(c) + end, -1) for c in range(512)]) for end in ("", self.end))
 
-    def split(self, text: str) -> list[str]:
-        """The words of a text; a special token's string is a word of its own."""
-        out: list[str] = []
-        for k, part in enumerate(self.specials.split(text) if "<|" in text else (text,)):
-            if k % 2:
-                out.append(part)
-            elif part:
-                part = part if part.isascii() else unicodedata.normalize("NFC", part)
-                # a capital sigma becomes the ordinary small one wherever it stands
-                out += self.pieces.findall(part.replace("Σ", "σ").lower())
-        return out
+    def split(self, words: list[str]) -> tuple[list[str], np.ndarray]:
+        """The pieces of words without white space, end to end, and where each word's begin (with a closing total).
+
+        A special token's string is a piece of its own.
+        """
+        odd = [k for k, w in enumerate(words) if "<|" in w and self.specials.search(w)]
+        if odd:
+            parts, sizes = [], []
+            for k, (begin, end) in enumerate(zip([0, *(x + 1 for x in odd)], [*odd, len(words)])):
+                pieces, bounds = self.split(words[begin:end])
+                parts += pieces
+                sizes += np.diff(bounds).tolist()
+                if k < len(odd):
+                    own = [[x] if n % 2 else self.split([x])[0] for n, x in enumerate(self.specials.split(words[end]))]
+                    parts += chain.from_iterable(own)
+                    sizes.append(sum(map(len, own)))
+            return parts, np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
+        text = "\n".join(words)
+        text = text if text.isascii() else unicodedata.normalize("NFC", text)
+        # a capital sigma becomes the ordinary small one wherever it stands
+        text = text.replace("Σ", "σ").lower()
+        pieces = self.pieces.findall(text)
+        # pieces cover all but the separators, so lengths tell whose they are
+        ends = np.cumsum(np.fromiter(map(len, text.split("\n")), np.int64))
+        reached = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        return pieces, np.concatenate(([0], np.searchsorted(reached, ends, side="right")))[: len(words) + 1]
 
     def _guess(self, word: str) -> list[int] | None:
         """Longest tokens from the left, or None if some rest is not in the vocabulary."""
-        vocab, ids, at, end = self.vocab, [], 0, len(word)
+        vocab, known, ids, at, end = self.vocab, self.reach.get, [], 0, len(word)
         closed = word + self.end
         while at < end:
-            reach = self.reach.get(word[at: at + 3], 2)
+            reach = known(word[at: at + BEGINNING], BEGINNING - 1)
             if at + reach >= end and (token := vocab.get(closed[at:])) is not None:
                 ids.append(token)
                 return ids
@@ -208,7 +226,7 @@ class WordTokenizer:
         spelled = [w if w.isascii() and w.isprintable() else w.encode("utf-8").decode("latin-1").translate(self.letters) for w in words]
         out = [[self.special[w]] if w in self.special else self._guess(s) for w, s in zip(words, spelled)]
         sizes = np.fromiter((len(x) if x else 0 for x in out), np.int64, len(out))
-        flat = np.fromiter((i for x in out if x for i in x), np.int64, sizes.sum())
+        flat = np.fromiter(chain.from_iterable(filter(None, out)), np.int64, sizes.sum())
         word = np.repeat(np.arange(len(out)), sizes)
         border = np.flatnonzero(word[1:] == word[:-1])
         codes, place = np.unique(flat[border] * len(self.names) + flat[border + 1], return_inverse=True)
@@ -248,15 +266,15 @@ class _Memory:
 
     def _learn(self, words: list[str]) -> None:
         """Add words as they stand between blanks; their pieces are encoded once each."""
-        pieces = [(w,) if w.isalpha() and w.isascii() and w.islower() else self.tokenizer.split(w) for w in words]
-        new = list(dict.fromkeys(x for own in pieces for x in own if x not in self.index))
+        pieces, begins = self.tokenizer.split(words)
+        new = list(set(pieces).difference(self.index))
         ids = self.tokenizer.encode_words(new)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self._add(new, np.fromiter((i for x in ids for i in x), np.int64, sizes.sum()), sizes)
-        left = [(w, own) for w, own in zip(words, pieces) if w not in self.index]
-        flat, ends = self._look_up([x for _, own in left for x in own])
-        bounds = ends[np.concatenate(([0], np.cumsum([len(own) for _, own in left]))).astype(np.int64)]
-        self._add([w for w, _ in left], flat, np.diff(bounds))
+        self._add(new, np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()), sizes)
+        left = [k for k, w in enumerate(words) if w not in self.index]
+        flat, ends = self._look_up([x for k in left for x in pieces[begins[k]: begins[k + 1]]])
+        bounds = ends[np.concatenate(([0], np.cumsum(np.diff(begins)[left]))).astype(np.int64)]
+        self._add([words[k] for k in left], flat, np.diff(bounds))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and each text's offset."""
