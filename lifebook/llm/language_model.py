@@ -226,7 +226,10 @@ def _score(path: str, model: LanguageModel, words: np.ndarray, counts: np.ndarra
 def mixed(count, total: int, chance):
     """Base-10 logarithm of a word's chance from its corpus count and its subwords' log chance."""
     share = WORD_SHARE if total else 0.0
-    return np.log10(share * count / max(total, 1) + (1 - share) * np.exp(np.maximum(chance, -650)))
+    with np.errstate(divide="ignore"):  # a word that was never counted has no share: minus infinity
+        counted = np.log(share * np.asarray(count) / max(total, 1))
+    # the chance of a long word is too small for a float, its logarithm is not
+    return np.logaddexp(counted, np.log(1 - share) + chance) / np.log(10)
 
 
 def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
@@ -264,10 +267,12 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
     rest = first.select("row", F.explode(F.arrays_zip("words", "chances")).alias("w")).select("row", "w.words", "w.chances")
     rest = rest.join(counts, F.col("words") == F.col("word"), "left").withColumn("n", F.coalesce("n", F.lit(0)))
     share = WORD_SHARE if total else 0.0
-    chance = share * F.col("n") / max(total, 1) + (1 - share) * F.exp(F.greatest(F.col("chances").cast("double"), F.lit(-650.0)))
+    # mixed() as a column expression
+    counted, spelled = F.log(share * F.col("n") / max(total, 1)), F.col("chances").cast("double") + float(np.log(1 - share))
+    chance = F.when(F.col("n") > 0, F.greatest(counted, spelled) + F.log1p(F.exp(-F.abs(counted - spelled)))).otherwise(spelled)
     rest = rest.groupBy(F.col("row").alias("of")).agg(
         F.count_if(F.col("n") > 0).alias("more"), F.sum(F.log10(F.col("n") + 0.5) - float(np.log10(total + 0.5 * (kinds + 1)))).alias("more_base"),
-        F.sum(F.log10(chance)).alias("more_score"))
+        (F.sum(chance) / float(np.log(10))).alias("more_score"))
 
     def both(a: str, b: str) -> Column:
         return F.col(a) + F.coalesce(b, F.lit(0))
