@@ -89,15 +89,30 @@ def labelled(found: DataFrame) -> DataFrame:
     return found.withColumn("label", label).filter("label is not null")
 
 
+def training_sample(findings: DataFrame) -> DataFrame:
+    """Distinct values of each ``label``, about LABELLED_FINDINGS in all: every secret while they fill no more than half.
+
+    Both labels weigh the same in total (column ``weight``), so that rare secrets count.
+    """
+    kinds = {r.label: r.n for r in findings.groupBy("label").agg(F.approx_count_distinct("value", 0.02).alias("n")).collect()}
+    secrets = min(kinds.get(1.0, 0), max(LABELLED_FINDINGS // 2, LABELLED_FINDINGS - kinds.get(0.0, 0)))
+    limit = F.lit(0)
+    for label, wanted in ((1.0, secrets), (0.0, LABELLED_FINDINGS - secrets)):
+        rate = min(1.0, wanted / max(kinds.get(label, 0), 1))
+        limit = F.when(F.col("label") == label, int(1_000_000 * rate)).otherwise(limit)
+    drawn = saved(findings.filter(F.pmod(F.xxhash64("value"), F.lit(1_000_000)) < limit)
+                  .groupBy("label", "value").agg(F.min(F.struct(*FEATURES)).alias("f")).select("label", "f.*"), "findings")
+    counts = drawn.groupBy("label").count().withColumn("weight", F.lit(1.0) / F.col("count")).select("label", "weight")
+    total = drawn.count()
+    return drawn.join(F.broadcast(counts), "label").withColumn("weight", F.col("weight") * total / 2)
+
+
 def train_forest(findings: DataFrame) -> PipelineModel | None:
     """Fit the forest on described findings with a ``label``; None unless both labels occur."""
-    total, secrets = findings.agg(F.count("*"), F.sum("label")).first()
-    if not secrets or secrets == total:
+    findings = training_sample(findings)
+    if findings.select("label").distinct().count() < 2:
         return None
-    if total > LABELLED_FINDINGS:
-        limit = int(1_000_000 * LABELLED_FINDINGS / total)
-        findings = findings.filter(F.pmod(F.xxhash64("value"), F.lit(1_000_000)) < limit)
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=5, labelCol="label", featuresCol="features")
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=5, labelCol="label", featuresCol="features", weightCol="weight")
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(findings)
 
 
