@@ -1,7 +1,8 @@
 """Secrets left in texts, found by pattern and confirmed by a random forest.
 
-Words long enough to hold a key and with a digit in them are candidates; most
-are harmless (addresses, numbers, file names).  A random forest tells them
+Words long enough to hold a key and with a digit in them are candidates, and so
+is every word that is assigned to the name of a credential; most are harmless
+(addresses, numbers, file names).  A random forest tells them
 apart by what the value looks like - length, characters and the changes
 between their kinds, how much of it common letter groups cover, whether it is
 part of a path or address - and by the words beside it.  All of it runs as
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lifebook.llm.shared import saved
 
-LEAST_LENGTH = 12         # characters of a candidate word
+LEAST_LENGTH = 12         # characters of a candidate word that no credential name is before
 LABELLED_FINDINGS = 20_000  # findings that the forest is trained on, at most about
 COMMON_GROUPS = 300       # three-letter groups that count as ordinary language
 DICTIONARY_ROWS = 2_000   # texts that those are counted in
@@ -27,12 +28,16 @@ MASK = "[secret]"
 
 # names of settings that hold credentials, and of values that only look like them
 CREDENTIAL = r"(?i)pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|auth|credential|bearer"
+# such a name and the mark that assigns a value to it, at the end of the words before
+ASSIGNING = rf"""({CREDENTIAL})[^\s=:]*\s?(=|:|:=|=>)$"""
 FINGERPRINT = r"(?i)sha\d*|md5|commit|checksum|digest|etag|uuid|guid|isbn|revision"
 # formats that issuers give to their keys: cloud access keys, code hosting, chat, payment
 ISSUED = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^[sr]k_(live|test)_[A-Za-z0-9]{16,}$"
-ADDRESS = r"@|://|^www\.|\.[a-z]{2,4}(/|$)"
+# a name at the beginning of a word, with the mark after it
+NAME = r"""["'({\[<]*([A-Za-z][A-Za-z0-9_.-]{1,40})["']?[=:]"""
+ADDRESS = r"@[^@]*\.|://|^www\.|\.[a-z]{2,4}(/|$)"
 
-FEATURES = ["length", "digits", "capitals", "changes", "hexadecimal", "covered", "path", "address", "named", "fingerprint"]
+FEATURES = ["length", "digits", "capitals", "changes", "hexadecimal", "covered", "path", "address", "named", "fingerprint", "assigned"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -47,14 +52,25 @@ def candidates(docs: DataFrame) -> DataFrame:
     beside = F.arrays_zip(words.alias("word"), F.sequence(F.lit(0), F.size(words)).alias("position"),
                           F.concat(F.array(F.lit("")), words).alias("last"),
                           F.concat(F.array(F.lit(""), F.lit("")), words).alias("second"))
-    long = F.filter(beside, lambda w: (F.length(w["word"]) >= LEAST_LENGTH) & w["word"].rlike("[0-9]"))
-    found = (docs.filter(F.col("text").rlike("[0-9]")).select("doc_id", row_key.alias("row_key"), F.explode(long).alias("w"))
-             .select("doc_id", "row_key", "w.position", "w.word", F.concat_ws(" ", "w.second", "w.last").alias("before")))
-    name = F.regexp_extract("word", r"""^["'({\[<]*([A-Za-z][A-Za-z0-9_.-]{1,40})["']?[=:]""", 1)
-    bare = F.regexp_replace("word", r"""^["'({\[<]*[A-Za-z][A-Za-z0-9_.-]{1,40}["']?[=:]+(?!//)""", "")
+    before = lambda w: F.concat_ws(" ", w["second"], w["last"])
+    likely = F.filter(beside, lambda w: (F.length(w["word"]) >= LEAST_LENGTH) & w["word"].rlike("[0-9]")
+                      | w["word"].rlike(f"^{NAME}.") & w["word"].rlike(CREDENTIAL) | w["last"].rlike("[=:>]$") & before(w).rlike(ASSIGNING))
+    found = (docs.filter(F.col("text").rlike(f"[0-9]|{CREDENTIAL}")).select("doc_id", row_key.alias("row_key"), F.explode(likely).alias("w"))
+             .select("doc_id", "row_key", "w.position", "w.word", before(F.col("w")).alias("before")))
+    name = F.regexp_extract("word", f"^{NAME}", 1)
+    bare = F.regexp_replace("word", f"^{NAME}+(?!//)", "")
     value = F.regexp_replace(bare, r"^[^A-Za-z0-9+/_-]+|[^A-Za-z0-9+/=_-]+$", "")
-    return found.select("doc_id", "row_key", "position", "before", name.alias("name"), value.alias("value")).filter(
-        F.length("value") >= LEAST_LENGTH)
+    # an assigned value may have any characters: it ends with its quotes, or else before closing marks
+    whole = F.coalesce(F.nullif(F.regexp_extract(bare, r"""^(["'])(.+?)\1""", 2), F.lit("")),
+                       F.regexp_replace(bare, r"""^["'({\[<]+|["')}\]>,;.]+$""", ""))
+    found = found.select("doc_id", "row_key", "position", "before", name.alias("name"), value.alias("value"), whole.alias("whole"))
+    return found.withColumn("value", F.when(assigned(), F.col("whole")).otherwise(F.col("value"))).drop("whole").filter(
+        (F.length("value") >= LEAST_LENGTH) & F.col("value").rlike("[0-9]") | assigned() & (F.col("value") != ""))
+
+
+def assigned() -> Column:
+    """Whether the value of a finding is assigned to the name of a credential."""
+    return F.col("name").rlike(CREDENTIAL) | (F.col("name") == "") & F.col("before").rlike(ASSIGNING)
 
 
 def common_groups(docs: DataFrame) -> list[str]:
@@ -63,7 +79,7 @@ def common_groups(docs: DataFrame) -> list[str]:
         F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
     groups = words.groupBy("word").count().select("count", F.explode(F.expr(
         "transform(sequence(1, length(word) - 2), i -> substring(word, i, 3))")).alias("letters"))
-    top = groups.groupBy("letters").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "letters").limit(COMMON_GROUPS)
+    top = groups.groupBy("letters").agg(F.sum("count").alias("n")).filter("n > 1").orderBy(F.desc("n"), "letters").limit(COMMON_GROUPS)
     return [r.letters for r in top.collect()]
 
 
@@ -76,14 +92,19 @@ def described(found: DataFrame, common: list[str]) -> DataFrame:
         "length": F.length("value"), "digits": share("[0-9]"), "capitals": share("[A-Z]"),
         "changes": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])"),
         "hexadecimal": F.col("value").rlike("^[0-9a-fA-F]+$"), "covered": covered, "path": share("[/.\\\\]"),
-        "address": F.col("value").rlike(ADDRESS), "named": near.rlike(CREDENTIAL), "fingerprint": near.rlike(FINGERPRINT)}
+        "address": F.col("value").rlike(ADDRESS), "named": near.rlike(CREDENTIAL), "fingerprint": near.rlike(FINGERPRINT),
+        "assigned": assigned()}
     return found.withColumns({k: c.cast("double") for k, c in number.items()})
 
 
 def labelled(found: DataFrame) -> DataFrame:
     """Label candidates that a rule can settle (1: secret, 0: harmless) and leave out the others."""
     random = (F.col("digits") > 0.15) & (F.col("changes") > 0.1) & (F.col("address") == 0)
+    # a password has no need of digits, but is no number, no setting and no short or common word
+    chosen = (F.col("assigned") == 1) & (F.col("address") == 0) & (F.col("digits") < 1) & (
+        (F.col("length") >= LEAST_LENGTH) | (F.col("length") >= 6) & ((F.col("covered") <= 0.5) | (F.col("digits") > 0)))
     label = (F.when(F.col("value").rlike(ISSUED), 1.0)
+             .when(chosen & (F.col("fingerprint") == 0), 1.0)
              .when((F.col("named") == 1) & (F.col("fingerprint") == 0) & random, 1.0)
              .when((F.col("address") == 1) | (F.col("covered") > 0.5) | (F.col("named") == 0), 0.0))
     return found.withColumn("label", label).filter("label is not null")
@@ -137,7 +158,11 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     secrets = find_secrets(docs).groupBy("row_key").agg(F.sort_array(F.collect_set("value"), asc=False).alias("secrets"))
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
-    clean = F.aggregate("secrets", F.col("row.text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+    # one pass over the text; a value of a few letters may be a common word, which is only masked where it is assigned
+    quoted = lambda secret: F.concat(
+        F.when(secret.rlike(r"^\p{L}{1,15}$"), r"""(?<=[=:>]\s{0,9}["'({\[<]{0,3})""").otherwise(r"(?<![A-Za-z0-9])"),
+        F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    clean = F.regexp_replace("row.text", F.array_join(F.transform("secrets", quoted), "|"), F.lit(MASK))
     return rows.join(secrets, F.col("key") == F.col("row_key"), "left").select(
         *[F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(clean).alias(c) if c == "text" else F.col("row")[c].alias(c)
           for c in docs.columns])
