@@ -33,18 +33,21 @@ ASSIGNING = rf"""({CREDENTIAL})[^\s=:]*\s?(=|:|:=|=>)$"""
 FINGERPRINT = r"(?i)sha\d*|md5|commit|checksum|digest|etag|uuid|guid|isbn|revision"
 # formats that issuers give to their keys: cloud access keys, code hosting, chat, payment
 ISSUED = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^[sr]k_(live|test)_[A-Za-z0-9]{16,}$"
+ISSUED_START = r"(AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10}|[sr]k_(live|test)_[A-Za-z0-9]{16}"
+KEY_BLOCK = r"(?s)-----BEGIN [A-Z ]*PRIVATE KEY-----(.*?)(-----END|\z)"
 # a name at the beginning of a word, with the mark after it
 NAME = r"""["'({\[<]*([A-Za-z][A-Za-z0-9_.-]{1,40})["']?[=:]"""
 ADDRESS = r"@[^@]*\.|://|^www\.|\.[a-z]{2,4}(/|$)"
 
-FEATURES = ["length", "digits", "capitals", "changes", "hexadecimal", "covered", "path", "address", "named", "fingerprint", "assigned"]
+FEATURES = ["length", "digits", "capitals", "changes", "hexadecimal", "covered", "path", "address", "named", "fingerprint", "assigned", "issued", "inside"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Words that may hold a secret: row_key, doc_id, position (of the word, from 0), value, name and before.
+    """Words that may hold a secret: row_key, doc_id, position (of the word, from 0), value, name, before and inside.
 
     ``value`` is the word without quotes, brackets and a leading ``name=``;
-    ``before`` has the two preceding words.  A null or empty text has none.
+    ``before`` has the two preceding words; ``inside`` tells whether the word is
+    part of a private key block.  A null or empty text has none.
     """
     row_key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     # each word beside its place and the two words before it
@@ -53,19 +56,27 @@ def candidates(docs: DataFrame) -> DataFrame:
                           F.concat(F.array(F.lit("")), words).alias("last"),
                           F.concat(F.array(F.lit(""), F.lit("")), words).alias("second"))
     before = lambda w: F.concat_ws(" ", w["second"], w["last"])
+    lines = F.filter(F.flatten(F.transform(F.regexp_extract_all("text", F.lit(KEY_BLOCK), F.lit(1)), lambda b: F.split(b, r"\s+"))),
+                     lambda line: line.rlike("^[A-Za-z0-9+/=]+$"))
+    lines = F.when(F.col("text").contains("PRIVATE KEY-----"), lines).otherwise(F.array().cast("array<string>"))
+    # a key in one line has its line ends written out
+    inside = lambda w: F.array_contains("lines", w["word"]) | w["word"].rlike(r"^KEY-----\\")
     likely = F.filter(beside, lambda w: (F.length(w["word"]) >= LEAST_LENGTH) & w["word"].rlike("[0-9]")
-                      | w["word"].rlike(f"^{NAME}.") & w["word"].rlike(CREDENTIAL) | w["last"].rlike("[=:>]$") & before(w).rlike(ASSIGNING))
-    found = (docs.filter(F.col("text").rlike(f"[0-9]|{CREDENTIAL}")).select("doc_id", row_key.alias("row_key"), F.explode(likely).alias("w"))
-             .select("doc_id", "row_key", "w.position", "w.word", before(F.col("w")).alias("before")))
+                      | w["word"].rlike(f"^{NAME}.") & w["word"].rlike(CREDENTIAL) | w["last"].rlike("[=:>]$") & before(w).rlike(ASSIGNING)
+                      | w["word"].rlike(ISSUED_START) | inside(w))
+    found = (docs.filter(F.col("text").rlike(f"[0-9]|{ISSUED_START}|{CREDENTIAL}")).select("doc_id", "text", row_key.alias("row_key"), lines.alias("lines"))
+             .select("doc_id", "row_key", "lines", F.explode(likely).alias("w"))
+             .select("doc_id", "row_key", "w.position", "w.word", before(F.col("w")).alias("before"), inside(F.col("w")).alias("inside")))
     name = F.regexp_extract("word", f"^{NAME}", 1)
     bare = F.regexp_replace("word", f"^{NAME}+(?!//)", "")
     value = F.regexp_replace(bare, r"^[^A-Za-z0-9+/_-]+|[^A-Za-z0-9+/=_-]+$", "")
     # an assigned value may have any characters: it ends with its quotes, or else before closing marks
     whole = F.coalesce(F.nullif(F.regexp_extract(bare, r"""^(["'])(.+?)\1""", 2), F.lit("")),
                        F.regexp_replace(bare, r"""^["'({\[<]+|["')}\]>,;.]+$""", ""))
-    found = found.select("doc_id", "row_key", "position", "before", name.alias("name"), value.alias("value"), whole.alias("whole"))
+    found = found.select("doc_id", "row_key", "position", "before", "inside", name.alias("name"), value.alias("value"), whole.alias("whole"))
     return found.withColumn("value", F.when(assigned(), F.col("whole")).otherwise(F.col("value"))).drop("whole").filter(
-        (F.length("value") >= LEAST_LENGTH) & F.col("value").rlike("[0-9]") | assigned() & (F.col("value") != ""))
+        (F.length("value") >= LEAST_LENGTH) & F.col("value").rlike("[0-9]") | F.col("value").rlike(ISSUED)
+        | (assigned() | F.col("inside")) & (F.col("value") != ""))
 
 
 def assigned() -> Column:
@@ -84,7 +95,9 @@ def common_groups(docs: DataFrame) -> list[str]:
 
 
 def described(found: DataFrame, common: list[str]) -> DataFrame:
-    """Add the forest's features to candidates."""
+    """Add the forest's features to candidates; without a column ``inside`` none is part of a key block."""
+    if "inside" not in found.columns:
+        found = found.withColumn("inside", F.lit(False))
     share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / F.length("value")
     near = F.concat_ws(" ", "before", "name")
     covered = F.regexp_count(F.lower("value"), F.lit("|".join(common) or r"\z.")) * 3 / F.length("value")
@@ -93,7 +106,8 @@ def described(found: DataFrame, common: list[str]) -> DataFrame:
         "changes": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])"),
         "hexadecimal": F.col("value").rlike("^[0-9a-fA-F]+$"), "covered": covered, "path": share("[/.\\\\]"),
         "address": F.col("value").rlike(ADDRESS), "named": near.rlike(CREDENTIAL), "fingerprint": near.rlike(FINGERPRINT),
-        "assigned": assigned()}
+        "assigned": assigned(),
+        "issued": F.col("value").rlike(ISSUED), "inside": F.col("inside")}
     return found.withColumns({k: c.cast("double") for k, c in number.items()})
 
 
@@ -103,10 +117,11 @@ def labelled(found: DataFrame) -> DataFrame:
     # a password has no need of digits, but is no number, no setting and no short or common word
     chosen = (F.col("assigned") == 1) & (F.col("address") == 0) & (F.col("digits") < 1) & (
         (F.col("length") >= LEAST_LENGTH) | (F.col("length") >= 6) & ((F.col("covered") <= 0.5) | (F.col("digits") > 0)))
-    label = (F.when(F.col("value").rlike(ISSUED), 1.0)
+    label = (F.when((F.col("issued") == 1) | (F.col("inside") == 1), 1.0)
              .when(chosen & (F.col("fingerprint") == 0), 1.0)
              .when((F.col("named") == 1) & (F.col("fingerprint") == 0) & random, 1.0)
-             .when((F.col("address") == 1) | (F.col("covered") > 0.5) | (F.col("named") == 0), 0.0))
+             .when((F.col("address") == 1) | (F.col("covered") > 0.5) | (F.col("fingerprint") == 1) & (F.col("named") == 0)
+                   | (F.col("named") == 0) & ~random, 0.0))
     return found.withColumn("label", label).filter("label is not null")
 
 
@@ -142,6 +157,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
 
     The forest learns from ``findings``: columns value, before, name and label.
     Without them it learns from candidates of ``docs`` that a rule can settle.
+    Keys in an issued format and the lines of private keys are secrets whatever it says.
     Where there is only one kind of label to learn from, that rule decides.
     """
     docs = docs.select("doc_id", "text")
@@ -150,7 +166,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
     model = train_forest(labelled(found) if findings is None else described(findings, common))
     if model is None:
         return labelled(found).filter("label = 1").select("doc_id", "row_key", "position", "value")
-    return model.transform(found).filter("prediction = 1").select("doc_id", "row_key", "position", "value")
+    return model.transform(found).filter("prediction = 1 or issued = 1 or inside = 1").select("doc_id", "row_key", "position", "value")
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
@@ -159,8 +175,9 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
     # one pass over the text; a value of a few letters may be a common word, which is only masked where it is assigned
+    # or ends a key
     quoted = lambda secret: F.concat(
-        F.when(secret.rlike(r"^\p{L}{1,15}$"), r"""(?<=[=:>]\s{0,9}["'({\[<]{0,3})""").otherwise(r"(?<![A-Za-z0-9])"),
+        F.when(secret.rlike(r"^\p{L}{1,15}$"), r"""(?<=[=:>]\s{0,9}["'({\[<]{0,3}|[A-Za-z0-9+/]{60}\s{1,9})""").otherwise(r"(?<![A-Za-z0-9])"),
         F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
     clean = F.regexp_replace("row.text", F.array_join(F.transform("secrets", quoted), "|"), F.lit(MASK))
     return rows.join(secrets, F.col("key") == F.col("row_key"), "left").select(
