@@ -32,7 +32,7 @@ _OTHER[128:] = False
 for _first, _last in (("a", "z"), ("A", "Z")):
     _OTHER[ord(_first): ord(_last) + 1] = False
 
-_SCHEMA = "feature long, texts long, toxic long"
+_SCHEMA = "feature long, texts double, toxic double, seen long"
 
 
 @dataclass
@@ -81,12 +81,14 @@ def _features(text: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarr
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         rows, features = _features(batch.column("text"))
-        toxic = batch.column("grade").to_numpy() > 0
+        toxic = (batch.column("grade").to_numpy() > 0)[rows]
+        weight = batch.column("weight").to_numpy()[rows]
         values, place = np.unique(features, return_inverse=True)
         yield output_batch({
             "feature": (values, pa.int64()),
-            "texts": (np.bincount(place, minlength=len(values)), pa.int64()),
-            "toxic": (np.bincount(place, toxic[rows], len(values)).astype(np.int64), pa.int64())})
+            "texts": (np.bincount(place, weight, len(values)), pa.float64()),
+            "toxic": (np.bincount(place, weight * toxic, len(values)), pa.float64()),
+            "seen": (np.bincount(place, toxic, len(values)).astype(np.int64), pa.int64())})
 
 
 def _describe(known: np.ndarray):
@@ -95,7 +97,7 @@ def _describe(known: np.ndarray):
             rows, features = _features(batch.column("text"), known)
             offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield output_batch({
-                "grade": (batch.column("grade"), None),
+                "grade": (batch.column("grade"), None), "weight": (batch.column("weight"), None),
                 "features": (pa.ListArray.from_arrays(pa.array(offsets), pa.array(features.astype(np.int32))), None)})
     return run
 
@@ -138,24 +140,27 @@ def fit_severity(labelled: DataFrame) -> SeverityModel | None:
 
     Repeated texts count once.  Where the labels tell only clean from toxic,
     toxic texts with more marked words and beginnings than the median toxic
-    text form a second, severe grade.  Returns None if no grade is above 0.
+    text form a second, severe grade.  A column ``weight`` tells how many texts
+    a drawn one stands for.  Returns None if no grade is above 0.
     """
+    if "weight" not in labelled.columns:
+        labelled = labelled.withColumn("weight", F.lit(1.0))
     labelled = labelled.filter("text is not null and grade is not null").groupBy("text").agg(
-        F.max("grade").cast("int").alias("grade"))
-    total, toxic = labelled.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
+        F.max("grade").cast("int").alias("grade"), F.max("weight").alias("weight"))
+    total, toxic = labelled.agg(F.sum("weight"), F.sum(F.when(F.col("grade") > 0, F.col("weight")))).first()
     if not toxic:
         return None
     rate = toxic / total
     counts = labelled.mapInArrow(_count, _SCHEMA).groupBy("feature").agg(
-        F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
     # features much more common in toxic texts, the best supported first
-    marked = (counts.filter((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") > F.col("texts") * (1 + rate) / 2))
+    marked = (counts.filter((F.col("seen") >= LEAST_TEXTS) & (F.col("toxic") > F.col("texts") * (1 + rate) / 2))
               .withColumn("gain", F.col("toxic") * F.log(F.col("toxic") / F.col("texts") / rate))
               .orderBy(F.desc("gain"), "feature").limit(FEATURES).select("feature").toPandas())
     known = np.sort(marked["feature"].to_numpy(np.int64))
     if not len(known):
         return None
-    table = labelled.mapInArrow(_describe(known), "grade int, features array<int>").toArrow()
+    table = labelled.mapInArrow(_describe(known), "grade int, weight double, features array<int>").toArrow()
     grades = table.column("grade").to_numpy().astype(np.int64)
     lists = table.column("features").combine_chunks()
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -163,6 +168,10 @@ def fit_severity(labelled: DataFrame) -> SeverityModel | None:
         grades = grades + ((grades == 1) & (sizes > np.median(sizes[grades == 1])))
     weights, thresholds = _minimise(np.repeat(np.arange(len(grades)), sizes), lists.flatten().to_numpy().astype(np.int64),
                                     len(known), grades)
+    # the fit saw the grades as often as they were drawn: move the thresholds to how often they occur
+    weight = table.column("weight").to_numpy()
+    drawn = [np.log(weight[grades <= k].mean() / weight[grades > k].mean()) if (grades <= k).any() else 0.0 for k in range(len(thresholds))]
+    thresholds = np.maximum.accumulate(thresholds + drawn)
     return SeverityModel(known, weights, thresholds)
 
 
@@ -189,13 +198,21 @@ def severity(model: SeverityModel | None, text: str = "text"):
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """Texts of about ``rows`` labelled documents (all, if fewer) with their grade, picked by hash of the id."""
-    labels = labels.filter("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").alias("grade"))
-    total = labels.count()
-    if total > rows:
-        labels = labels.filter(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(1_000_000 * rows / total))
+    """Texts of about ``rows`` labelled documents (all, if fewer) with their grade, picked by hash of the id.
+
+    Rare grades are kept whole while they fill no more than an equal part;
+    ``weight`` tells how many documents a picked one stands for.
+    """
+    labels = labels.filter("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("grade"))
+    counts = labels.groupBy("grade").count().orderBy("count", "grade").collect()
+    rate, left = F.lit(1.0), rows
+    for k, row in enumerate(counts):
+        wanted = min(row["count"], left / (len(counts) - k))
+        left -= wanted
+        rate = F.when(F.col("grade") == row.grade, wanted / row["count"]).otherwise(rate)
+    labels = labels.withColumn("rate", rate).filter(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < F.col("rate") * 1_000_000)
     # bounded by ``rows``: a few hundred kilobytes
-    return docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "grade")
+    return docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "grade", (1 / F.col("rate")).alias("weight"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
