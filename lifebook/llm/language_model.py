@@ -24,14 +24,19 @@ from lifebook.llm.words import word_hashes, word_spans
 
 HALF = 32                # subwords scored in a window, after as many of context
 WIDTH, EXPERTS = 16, 16  # of the model
-TRAINING_TEXTS = 400     # texts that the weights are fitted on, at most about
+TRAINING_TEXTS = 400     # texts that the first weights are fitted on, at most about; all texts refine them
 TRAINING_LETTERS = 2_000  # taken of each
 STEPS, BATCH = 500, 64
+REFINING_BATCH = 512     # windows in a step over all texts
+PARTS = 64               # that the weights are cut into to be averaged
 COMMON_WORDS = 1 << 18   # most frequent words whose counts every task holds; the others are joined
 KNOWN_WORDS = 150_000    # words whose subwords a worker remembers
 WORD_SHARE = 0.7         # weight of the corpus counts in a word's chance
 
 
+_PARTS_SCHEMA = pa.schema([("part", pa.int32()), ("n", pa.float64()), ("total", pa.list_(pa.float64()))])
+
+
 @dataclass
 class LanguageModel:
     """Tables by subword id, the bias of each distance, and the experts' distributions (ids x experts)."""
@@ -56,8 +61,8 @@ def _masked(bias: np.ndarray, queries: int, keys: int) -> np.ndarray:
     return np.where(apart >= 0, bias[np.maximum(apart, 0)], np.float32(-1e9)).astype(np.float32)
 
 
-def fit_model(texts: list[np.ndarray], size: int, end: int, steps: int = STEPS) -> LanguageModel:
-    """Fit the weights on encoded texts by gradient steps (Adam); ``size`` ids, ``end`` closes a text."""
+def fit_model(texts: list[np.ndarray], size: int, end: int, steps: int = STEPS) -> dict[str, np.ndarray]:
+    """Fit first weights on encoded texts by gradient steps; ``size`` ids, ``end`` closes a text."""
     random = np.random.default_rng(3)
     span = 2 * HALF
     stream = np.concatenate([np.array([end]), *[np.append(t, end) for t in texts]]).astype(np.int64)
@@ -72,41 +77,107 @@ def fit_model(texts: list[np.ndarray], size: int, end: int, steps: int = STEPS)
          "v": normal(WIDTH, WIDTH, scale=0.25), "bias": np.zeros(span, np.float32), "gate": normal(WIDTH, EXPERTS, scale=0.5),
          "logits": (share + normal(EXPERTS, size, scale=0.5)).astype(np.float32)}
     moments = {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in w.items()}
-    distance = np.maximum(np.arange(span)[:, None] - np.arange(span), 0)
     for step in range(1, steps + 1):
-        at = random.integers(0, len(stream) - span, BATCH)[:, None] + np.arange(span + 1)
-        seen, wanted = stream[at[:, :-1]], stream[at[:, 1:]]
-        x = w["embed"][seen]
-        q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-        look = _softmax(q @ k.transpose(0, 2, 1) / 4 + _masked(w["bias"], span, span))
-        h = x + look @ v
-        gates, experts = _softmax(h @ w["gate"]), _softmax(w["logits"])
-        parts = gates * experts.T[wanted]
-        owed = parts / np.maximum(parts.sum(axis=-1, keepdims=True), 1e-30)  # each expert's part in the outcome
-        n = wanted.size
-        g = {"logits": owed.sum(axis=(0, 1))[:, None] * experts / n}
-        flat = owed.reshape(n, EXPERTS)
-        for e in range(EXPERTS):
-            g["logits"][e] -= np.bincount(wanted.ravel(), flat[:, e], size) / n
-        d_gate = (gates - owed) / n
-        g["gate"] = np.tensordot(h, d_gate, ((0, 1), (0, 1)))
-        d_h = d_gate @ w["gate"].T
-        d_v, d_look = look.transpose(0, 2, 1) @ d_h, d_h @ v.transpose(0, 2, 1)
-        d_score = look * (d_look - (d_look * look).sum(axis=-1, keepdims=True))
-        g["bias"] = np.bincount(distance.ravel(), d_score.sum(axis=0).ravel(), span)
-        d_q, d_k = d_score @ k / 4, d_score.transpose(0, 2, 1) @ q / 4
-        for name, d in (("q", d_q), ("k", d_k), ("v", d_v)):
-            g[name] = np.tensordot(x, d, ((0, 1), (0, 1)))
-        d_x = (d_h + d_q @ w["q"].T + d_k @ w["k"].T + d_v @ w["v"].T).reshape(n, WIDTH)
-        g["embed"] = np.stack([np.bincount(seen.ravel(), d_x[:, c], size) for c in range(WIDTH)], axis=1)
-        rate = 0.03 * min(1.0, 2 * (1 - step / (steps + 1)))
-        for name, x in w.items():
-            first, second = moments[name]
-            first += 0.1 * (g[name] - first)
-            second += 0.01 * (g[name] ** 2 - second)
-            x -= (rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+        at = random.integers(0, len(stream) - span, BATCH)
+        _step(w, moments, stream, at, step, 0.03 * min(1.0, 2 * (1 - step / (steps + 1))))
+    return w
+
+
+def _step(w: dict, moments: dict, stream: np.ndarray, at: np.ndarray, step: int, rate: float) -> None:
+    """One gradient step (Adam) on the windows of ``stream`` that begin at ``at``."""
+    span, size = 2 * HALF, len(w["embed"])
+    at = at[:, None] + np.arange(span + 1)
+    seen, wanted = stream[at[:, :-1]], stream[at[:, 1:]]
+    distance = np.maximum(np.arange(span)[:, None] - np.arange(span), 0)
+    x = w["embed"][seen]
+    q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
+    look = _softmax(q @ k.transpose(0, 2, 1) / 4 + _masked(w["bias"], span, span))
+    h = x + look @ v
+    gates, experts = _softmax(h @ w["gate"]), _softmax(w["logits"])
+    parts = gates * experts.T[wanted]
+    owed = parts / np.maximum(parts.sum(axis=-1, keepdims=True), 1e-30)  # each expert's part in the outcome
+    n = wanted.size
+    g = {"logits": owed.sum(axis=(0, 1))[:, None] * experts / n}
+    flat = owed.reshape(n, EXPERTS)
+    for e in range(EXPERTS):
+        g["logits"][e] -= np.bincount(wanted.ravel(), flat[:, e], size) / n
+    d_gate = (gates - owed) / n
+    g["gate"] = np.tensordot(h, d_gate, ((0, 1), (0, 1)))
+    d_h = d_gate @ w["gate"].T
+    d_v, d_look = look.transpose(0, 2, 1) @ d_h, d_h @ v.transpose(0, 2, 1)
+    d_score = look * (d_look - (d_look * look).sum(axis=-1, keepdims=True))
+    g["bias"] = np.bincount(distance.ravel(), d_score.sum(axis=0).ravel(), span)
+    d_q, d_k = d_score @ k / 4, d_score.transpose(0, 2, 1) @ q / 4
+    for name, d in (("q", d_q), ("k", d_k), ("v", d_v)):
+        g[name] = np.tensordot(x, d, ((0, 1), (0, 1)))
+    d_x = (d_h + d_q @ w["q"].T + d_k @ w["k"].T + d_v @ w["v"].T).reshape(n, WIDTH)
+    g["embed"] = np.stack([np.bincount(seen.ravel(), d_x[:, c], size) for c in range(WIDTH)], axis=1)
+    for name, x in w.items():
+        first, second = moments[name]
+        first += 0.1 * (g[name] - first)
+        second += 0.01 * (g[name] ** 2 - second)
+        x -= (rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+
+
+def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> LanguageModel:
+    """Train on every window of the texts once: each task from the same weights, which are then averaged by subwords read."""
+    names, span = list(w), 2 * HALF
+    schema = "part int, n double, total array<double>"
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, random = _subwords(tokenizer), np.random.default_rng(3)
+        own = {k: x.copy() for k, x in w.items()}
+        moments = {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in own.items()}
+        seen, step, stream = np.zeros(coder.size), 0, np.array([coder.end])
+
+        def learn(begins: np.ndarray, step: int) -> int:
+            begins = random.permutation(begins)
+            for a in range(0, len(begins), REFINING_BATCH):
+                step += 1
+                _step(own, moments, stream, begins[a: a + REFINING_BATCH], step, 0.01 / np.sqrt(step))
+            return step
+
+        for batch in text_slices(batches, "text"):
+            data, offsets = text_bytes(batch.column("text"))
+            starts, ends, rows = word_spans(data, offsets)
+            ids, sizes = coder.encode(data, starts, ends, word_hashes(data, starts, ends))
+            closed = np.insert(ids.astype(np.int64), np.concatenate(([0], np.cumsum(sizes)))[rows[1:]], coder.end)
+            seen += np.bincount(closed, minlength=coder.size)
+            stream = np.concatenate([stream, closed])
+            whole = (len(stream) - 1) // span // REFINING_BATCH * REFINING_BATCH  # windows of full steps; the rest waits
+            step = learn(span * np.arange(whole), step)
+            stream = stream[span * whole:]
+        if not seen.any():
+            return
+        if len(stream) > 1:
+            if len(stream) <= span:
+                stream = np.resize(stream, span + 1)
+            learn(np.minimum(span * np.arange(-(-(len(stream) - 1) // span)), len(stream) - span - 1), step)
+        n = seen.sum()
+        flat = np.concatenate([*[own[k].ravel() * n for k in names], seen])
+        for part, values in enumerate(np.array_split(flat, PARTS)):
+            yield pa.RecordBatch.from_pylist([{"part": part, "n": n, "total": values}], _PARTS_SCHEMA)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, list] = {}
+        for batch in batches:
+            for k, part in enumerate(batch.column("part").to_pylist()):
+                own = sums.setdefault(part, [0.0, 0.0])
+                own[0] += batch.column("n")[k].as_py()
+                own[1] = own[1] + batch.column("total")[k].values.to_numpy()
+        for part, (n, total) in sums.items():
+            yield pa.RecordBatch.from_pylist([{"part": part, "n": n, "total": total}], _PARTS_SCHEMA)
+
+    parts = learned.select("text").mapInArrow(train, schema).repartition("part").mapInArrow(add, schema).toArrow().sort_by("part")
+    size = len(w["embed"])
+    share = np.full(size, 1 / size)
+    if parts.num_rows:
+        flat = np.concatenate([x.values.to_numpy() for x in parts.column("total")]) / parts.column("n")[0].as_py()
+        cuts = np.cumsum([w[k].size for k in names])
+        *means, share = np.split(flat, cuts)
+        w = {k: x.reshape(w[k].shape).astype(np.float32) for k, x in zip(names, means)}
     # a little of the overall share keeps every subword possible
-    chances = 0.98 * _softmax(w["logits"]) + 0.02 * _softmax(np.log(0.9 * np.exp(share) + 0.1 / size))
+    chances = 0.98 * _softmax(w["logits"]) + 0.02 * (0.9 * share + 0.1 / size)
     embed = w["embed"]
     return LanguageModel(embed @ w["q"] / 4, embed @ w["k"], embed @ w["v"], embed, w["bias"], w["gate"],
                          np.ascontiguousarray(chances.T.astype(np.float32)))
@@ -259,7 +330,8 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
     data, offsets = text_bytes(pa.concat_arrays([pa.array([], pa.string()), *[x.cast(pa.string()) for x in chosen.column(0).chunks]]))
     starts, ends, rows = word_spans(data, offsets)
     ids, sizes = coder.encode(data, starts, ends, word_hashes(data, starts, ends))
-    model = fit_model(np.split(ids, np.concatenate(([0], np.cumsum(sizes)))[rows[1:-1]]), coder.size, coder.end)
+    first = fit_model(np.split(ids, np.concatenate(([0], np.cumsum(sizes)))[rows[1:-1]]), coder.size, coder.end)
+    model = refined(learned, tokenizer, first)
 
     first = saved(docs.mapInArrow(_score(tokenizer, model, words, n, total, int(kinds), texts),
                                   "doc_id long, n_tokens long, known long, base double, score double, words array<long>, chances array<float>")
