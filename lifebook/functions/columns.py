@@ -91,6 +91,17 @@ def date_from_parts(year: str | Column, month: str | Column, day: str | Column)
                   F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def anniversary(issue_date: str | Column, years: str | Column) -> Column:
+    """The same day and month ``years`` later; 29 February becomes 28 February in a year without it."""
+    return F.add_months(col(issue_date), col(years).cast("int") * 12)
+
+
+def whole_years(issue_date: str | Column, at: Column) -> Column:
+    """Anniversaries of ``issue_date`` passed by the date ``at``, one on that day included."""
+    years = F.year(at) - F.year(col(issue_date))
+    return years - F.when(anniversary(issue_date, years) > at, 1).otherwise(0)
+
+
 def parametric_qx(age: str | Column, gender: str | Column, smoker: str | Column,
                   base: float = MORTALITY_BASE, growth: float = MORTALITY_GROWTH,
                   base_age: int = MORTALITY_BASE_AGE, male: float = MALE_MULTIPLIER,

@@ -26,11 +26,13 @@ POLICY_COLUMNS = ("policy_id", "holder_name", "holder_age", "holder_gender", "is
                   "sum_assured", "annual_premium", "risk_class", "status")
 CLAIM_COLUMNS = ("claim_id", "policy_id", "claim_amount", "accident_date", "report_delay_days")
 LIFE_COLUMNS = ("age", "gender", "is_smoker", "qx", "ex")
+TERM_COLUMNS = ("policy_id", "issue_date", "term_years")
 
 # Required columns: every declared column except the policy status.
 POLICY_REQUIRED = POLICY_COLUMNS[:-1]
 CLAIM_REQUIRED = CLAIM_COLUMNS
 LIFE_REQUIRED = LIFE_COLUMNS
+TERM_REQUIRED = TERM_COLUMNS
 
 
 def policy_value_rules() -> dict[str, Column]:
@@ -65,6 +67,14 @@ def life_value_rules() -> dict[str, Column]:
     }
 
 
+def term_value_rules() -> dict[str, Column]:
+    """Acceptance condition of each contract-register column that has a value rule."""
+    return {
+        "issue_date": exact_date(F.col("issue_date")).isNotNull(),
+        "term_years": F.col("term_years").between(1, 100),
+    }
+
+
 def row_checks(required: tuple[str, ...], rules: dict[str, Column]) -> list[tuple[str, Column]]:
     """(rule name, failure condition) pairs for a loader.
 

@@ -78,6 +78,25 @@ def actual_vs_expected(book: DataFrame, life: DataFrame, bands=None) -> DataFram
             .orderBy("age_cohort"))
 
 
+def experience_all_levels(book: DataFrame, life: DataFrame) -> DataFrame:
+    """Expected and actual deaths and cost by age cohort, gender and smoker flag, with every subtotal and the total.
+
+    A column that a group does not split by is null.  The book is aggregated
+    once to its finest groups; only those few rows are then repeated per level.
+    """
+    s, q = F.col("sum_assured"), F.col("qx")
+    claimed = F.col("status").eqNullSafe(F.lit(CLAIMED))
+    split = ["age_cohort", "gender", "is_smoker"]
+    finest = (cell_join(book, life)
+              .groupBy(age_cohort("holder_age").alias("age_cohort"), F.col("holder_gender").alias("gender"), "is_smoker")
+              .agg(F.count(F.lit(1)).alias("policy_count"), F.sum(q).alias("expected_deaths"),
+                   F.count_if(claimed).alias("actual_deaths"), F.sum(s * q).alias("expected_claim_total"),
+                   F.sum(F.when(claimed, s).otherwise(0.0)).alias("actual_claim_total"),
+                   F.sum(s * s * q * (1 - q)).alias("variance")))
+    sums = [F.sum(c).alias(c) for c in finest.columns if c not in split]
+    return finest.cube(*split).agg(*sums).withColumn("std_dev_expected", F.sqrt("variance")).drop("variance")
+
+
 def loading_report(book: DataFrame, life: DataFrame) -> DataFrame:
     """Mean office premium, net premium, loading and margin by risk class and smoking status."""
     df = _net(cell_join(book, life))

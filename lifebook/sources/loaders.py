@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from lifebook.functions.columns import exact_date, failed_rules
 from lifebook.functions.rules import (CLAIM_COLUMNS, CLAIM_REQUIRED, LIFE_COLUMNS, LIFE_REQUIRED, POLICY_COLUMNS,
-                                      POLICY_REQUIRED, claim_value_rules, life_value_rules, policy_value_rules,
-                                      row_checks)
+                                      POLICY_REQUIRED, TERM_REQUIRED, claim_value_rules, life_value_rules,
+                                      policy_value_rules, row_checks, term_value_rules)
 from lifebook.sources.storage import materialize
 
 KEY_CONFLICT = "key_conflict"
@@ -139,16 +139,23 @@ def _canonical_claims(df: DataFrame) -> DataFrame:
                      exact_date("accident_date").alias("accident_date"), "report_delay_days")
 
 
+def well_formed_claims(raw: DataFrame) -> DataFrame:
+    """The latest version of each claim that passes every rule on its own columns.
+
+    Joined to the valid book on policy_id, these are the valid claims; jobs
+    that join the book anyway take them from here and read the book once.
+    """
+    return _canonical_claims(latest_claim_versions(raw).filter(F.size(failed_rules(claim_checks())) == 0))
+
+
 def valid_claims(raw: DataFrame, book: DataFrame) -> DataFrame:
     """The valid claims: the latest version of each claim, validated against the book.
 
     The book side is the valid book, already hash-partitioned by policy_id by
     its own aggregation, so the semi-join only shuffles the claims.
     """
-    latest = latest_claim_versions(raw)
-    passing = latest.filter(F.size(failed_rules(claim_checks())) == 0)
-    known = passing.join(book.select("policy_id"), "policy_id", "left_semi")
-    return _canonical_claims(known)
+    known = well_formed_claims(raw).join(book.select("policy_id"), "policy_id", "left_semi")
+    return known.select(*CLAIM_COLUMNS)
 
 
 def load_claims(raw: DataFrame, book: DataFrame) -> LoadResult:
@@ -168,6 +175,47 @@ def load_claims(raw: DataFrame, book: DataFrame) -> LoadResult:
     return LoadResult(valid, rejected)
 
 
+# ---------------------------------------------------------------- contract register
+
+def term_checks():
+    return row_checks(TERM_REQUIRED, term_value_rules())
+
+
+def latest_terms(raw: DataFrame) -> DataFrame:
+    """The row with the highest version of each policy (raw columns).
+
+    Earlier versions are superseded, not rejected.  The maximum is a partial
+    aggregate, so a policy id repeated many times collapses before the shuffle.
+    """
+    other = [c for c in raw.columns if c not in ("policy_id", "version")]
+    latest = raw.groupBy("policy_id").agg(F.max(F.struct("version", *other)).alias("r"))
+    return latest.select("policy_id", "r.*")
+
+
+def _canonical_terms(df: DataFrame) -> DataFrame:
+    return df.select("policy_id", exact_date("issue_date").alias("issue_date"), "term_years")
+
+
+def well_formed_terms(raw: DataFrame) -> DataFrame:
+    """Each policy's latest terms that pass every rule on their own columns.
+
+    An invalid latest row leaves the policy without terms.  Joined to the valid
+    book on policy_id, these are the valid terms.
+    """
+    return _canonical_terms(latest_terms(raw).filter(F.size(failed_rules(term_checks())) == 0))
+
+
+def load_terms(raw: DataFrame, book: DataFrame) -> LoadResult:
+    """Valid and rejected latest terms; the latest rows are flagged against the book once for both."""
+    ids = book.select("policy_id", F.lit(True).alias("_known"))
+    flagged = materialize(latest_terms(raw).join(ids, "policy_id", "left"))
+    rules = failed_rules(term_checks() + [(UNKNOWN_POLICY, F.col("_known").isNull())])
+    valid = _canonical_terms(flagged.filter(F.size(rules) == 0))
+    rejected = flagged.select(*raw.columns, rules.alias("rules")).filter(F.size("rules") > 0)
+    return LoadResult(valid, rejected)
+
+
 __all__ = ["LoadResult", "valid_life_table", "load_life_table", "valid_book", "load_policies",
-           "latest_claim_versions", "valid_claims", "load_claims", "KEY_CONFLICT", "UNKNOWN_POLICY",
+           "latest_claim_versions", "well_formed_claims", "valid_claims", "load_claims", "well_formed_terms",
+           "load_terms", "KEY_CONFLICT", "UNKNOWN_POLICY",
            "CLAIM_COLUMNS"]

@@ -32,6 +32,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "policy_deletions": _schema(
         ("request_id", LongType()), ("policy_id", StringType()), ("requested_at", TimestampType()),
         ("reason", StringType())),
+    "policy_terms": _schema(
+        ("policy_id", StringType()), ("version", IntegerType()), ("issue_date", StringType()),
+        ("term_years", IntegerType())),
 }
 
 # Validated (canonical) tables: flags are booleans and dates are dates.
@@ -42,5 +45,7 @@ BOOK = _schema(("policy_id", StringType()), ("holder_name", StringType()), ("hol
                ("annual_premium", DoubleType()), ("risk_class", StringType()), ("status", StringType()))
 CLAIMS = _schema(("claim_id", StringType()), ("policy_id", StringType()), ("claim_amount", DoubleType()),
                  ("accident_date", DateType()), ("report_delay_days", IntegerType()))
+TERMS = _schema(("policy_id", StringType()), ("issue_date", DateType()), ("term_years", IntegerType()))
 
-STORED_TABLES = tuple(RAW_SCHEMAS)
+# the feeds whose rows load reconciliation counts
+STORED_TABLES = ("mortality_life_table", "policies", "claims", "deaths", "policy_submissions", "policy_deletions")

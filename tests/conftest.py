@@ -15,7 +15,8 @@ ROOT = Path(__file__).resolve().parent.parent
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-FEEDS = ("mortality_life_table", "policies", "claims", "deaths", "policy_submissions", "policy_deletions")
+FEEDS = ("mortality_life_table", "policies", "claims", "deaths", "policy_submissions", "policy_deletions",
+         "policy_terms", "death_notices")
 
 
 def data_root() -> Path:
