@@ -10,7 +10,7 @@ from lifebook.plans.inputs import CONSECUTIVE_RATES_SQL, VALID_INPUTS_SQL, book,
 from lifebook.plans.reports import AGE_COHORT_SQL
 from lifebook.sources import loaders
 from lifebook.sources.conform import conform_exact_profile as _conform_exact_profile
-from lifebook.sources.storage import read_table, replace_table, warehouse
+from lifebook.sources.storage import materialize, read_table, replace_table, warehouse
 
 
 def load_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def load_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_exact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid book in exact decimal money; rows that do not fit go to
     ``policies_exact_quarantine`` with the reason."""
-    kept, quarantined = _conform_exact_profile(book(spark, data_dir))
+    kept, quarantined = _conform_exact_profile(materialize(book(spark, data_dir)))
     replace_table(quarantined, warehouse(spark), "policies_exact_quarantine")
     return kept
 

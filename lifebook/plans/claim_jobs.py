@@ -10,7 +10,8 @@ from lifebook.operators.graduation import mortality_graduation as _graduation
 from lifebook.plans.inputs import VALID_INPUTS_SQL, book, claims, life_table, raw
 from lifebook.sources import loaders
 from lifebook.sources.conform import conform_claims
-from lifebook.sources.storage import append_table, materialize, read_table, replace_table, warehouse
+from lifebook.sources.storage import (append_table, built_from, feed_stamp, has_batch, materialize, read_table,
+                                      replace_table, warehouse)
 
 
 def load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def experience_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experience_by_accident_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    vb = book(spark, data_dir)
+    vb = materialize(book(spark, data_dir).select("policy_id", "holder_age", "holder_gender", "is_smoker"))
     return E.experience_by_accident_year(claims(spark, data_dir, vb), vb, life_table(spark, data_dir))
 
 
@@ -86,16 +87,22 @@ def book_update_from_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     book as a new ``policies`` snapshot, and return each policy's final status
     and claim count.
 
-    The valid book and claims feed three writes, so each is built once."""
-    vb = materialize(book(spark, data_dir))
-    valid = materialize(claims(spark, data_dir, vb))
-    new_claims, updated, _ = C.book_update_from_deaths(raw(spark, data_dir, "deaths"), raw(spark, data_dir, "claims"),
-                                                       vb, valid)
+    The valid claims are written once per feed of claims; after that each feed
+    of deaths adds one batch, for policies without a claim so far, and leaves
+    the files before it as they are."""
     root = warehouse(spark)
-    replace_table(valid, root, "claims")
-    append_table(new_claims, root, "claims", batch="deaths")
-    replace_table(updated, root, "policies")
+    source, batch = feed_stamp(spark, data_dir, "claims", "policies"), feed_stamp(spark, data_dir, "deaths")
+    vb = materialize(book(spark, data_dir))
+    if not built_from(spark, root, "claims", source):
+        replace_table(claims(spark, data_dir, vb), root, "claims", source)
+    if not has_batch(spark, root, "claims", batch):
+        logged = raw(spark, data_dir, "claims").select("claim_id")
+        before = read_table(spark, root, "claims")
+        new_claims = C.claims_from_deaths(raw(spark, data_dir, "deaths"), vb, exclude=before.select("policy_id").distinct(),
+                                          start=C.next_claim_number(logged.unionByName(before.select("claim_id"))))
+        append_table(new_claims, root, "claims", batch)
     written = read_table(spark, root, "claims")
+    replace_table(C.mark_claimed(vb, written), root, "policies")
     return C.policy_claim_counts(read_table(spark, root, "policies"), written)
 
 

@@ -10,7 +10,7 @@ from lifebook.operators.book import with_default_status
 from lifebook.plans.inputs import VALID_INPUTS_SQL, book, claims, life_table, raw
 from lifebook.sources.schemas import STORED_TABLES
 from lifebook.sources.sql_dump import export_sql_lines, write_sql_dump
-from lifebook.sources.storage import warehouse
+from lifebook.sources.storage import materialize, warehouse
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +54,8 @@ def default_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sql_dump(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """SQL insert lines for the life table, valid book and valid claims, plus a
     status update per claim; also written as one text output ``sql_dump``."""
-    vb = book(spark, data_dir)
-    lines = export_sql_lines(life_table(spark, data_dir), vb, claims(spark, data_dir, vb))
+    vb = materialize(book(spark, data_dir))
+    lines = export_sql_lines(life_table(spark, data_dir), vb, materialize(claims(spark, data_dir, vb)))
     write_sql_dump(lines, target or f"{warehouse(spark)}/sql_dump")
     return lines.select("table_name", "line")
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lifebook.operators import book as B
 from lifebook.plans.inputs import VALID_INPUTS_SQL, book, raw
-from lifebook.sources.storage import append_table, materialize, read_table, replace_table, warehouse
+from lifebook.sources.storage import (append_table, built_from, feed_stamp, has_batch, materialize, read_table,
+                                      replace_table, warehouse)
 
 
 def rated_submissions(spark: SparkSession, data_dir: str):
@@ -21,21 +22,22 @@ def rate_new_business(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select(*B.RATED_COLUMNS)
 
 
-def append_new_business(spark: SparkSession, data_dir: str, batch: str = "new-business") -> DataFrame:
-    """Append rated rows with new keys to the ``policies`` table (as one named
-    batch, so a rerun appends nothing twice); list the rejected ones in
-    ``new_business_rejected``; return the new book.
+def append_new_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append rated requests with new keys to the ``policies`` table, list the others in
+    ``new_business_rejected`` and return the new book.
 
-    The valid book feeds three writes and the rated rows two, so each is
-    built once."""
-    vb = materialize(book(spark, data_dir))
-    rated, _ = rated_submissions(spark, data_dir)
-    rated = materialize(rated)
-    new_rows, rejected = B.append_new_business(vb, rated)
+    The valid book is written once per feed of policies; after that each feed of
+    submissions adds one batch and leaves the files before it as they are.  A
+    batch that was appended already adds nothing."""
     root = warehouse(spark)
-    replace_table(vb, root, "policies")
-    append_table(new_rows, root, "policies", batch=batch)
-    replace_table(rejected, root, "new_business_rejected")
+    source, batch = feed_stamp(spark, data_dir, "policies"), feed_stamp(spark, data_dir, "policy_submissions")
+    if not built_from(spark, root, "policies", source):
+        replace_table(book(spark, data_dir), root, "policies", source)
+    if not has_batch(spark, root, "policies", batch):
+        rated = materialize(rated_submissions(spark, data_dir)[0])
+        new_rows, rejected = B.append_new_business(read_table(spark, root, "policies"), rated)
+        replace_table(rejected, root, "new_business_rejected")
+        append_table(new_rows, root, "policies", batch)
     return read_table(spark, root, "policies").select(*B.BOOK_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from lifebook.functions.columns import smoking_status
 from lifebook.operators import experience as E
 from lifebook.operators import mortality as M
 from lifebook.plans.inputs import CONSECUTIVE_RATES_SQL, VALID_INPUTS_SQL, book, life_table
-from lifebook.sources.storage import read_table, replace_table, warehouse
+from lifebook.sources.storage import replace_table, warehouse
 
 STANDARD_AGES = (25, 45, 65)
 
@@ -73,13 +73,10 @@ def run_all_reports(spark: SparkSession, data_dir: str, target: str | None = Non
     return (report, row_count) per report.
 
     Any failure propagates: nothing is announced and no counts are returned
-    unless every report was written.
+    unless every report was written.  Rows are counted as they are written.
     """
     root = target or f"{warehouse(spark)}/reports"
-    counts = []
-    for name, job in REPORTS.items():
-        replace_table(job(spark, data_dir), root, name)
-        counts.append((name, read_table(spark, root, name).count()))
+    counts = [(name, replace_table(job(spark, data_dir), root, name)) for name, job in REPORTS.items()]
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 

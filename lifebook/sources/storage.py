@@ -16,10 +16,12 @@ the previous version readable and a rerun produces the same table again.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lifebook.sources.schemas import RAW_SCHEMAS
 
@@ -111,18 +113,62 @@ def table_dir(root: str, name: str) -> str:
 BASE_BATCH = "base"
 
 
-def replace_table(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` as the new version of table ``name`` under ``root``.
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` and return its number of rows, counted while they are written."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(path)
+    return seen.get["rows"]
+
+
+def replace_table(df: DataFrame, root: str, name: str, source: str = "") -> int:
+    """Write ``df`` as the new version of table ``name`` under ``root``; returns its number of rows.
 
     The version is written to its own folder first and only then published,
-    so readers never see a half-written table.  Returns the version folder.
+    so readers never see a half-written table.  ``source`` names what the
+    table was built from, for ``built_from``.
     """
-    spark = df.sparkSession
     base = table_dir(root, name)
+    version = f"v-{uuid.uuid4().hex}-{source}"
+    rows = _write_counted(df, f"{base}/{version}/batch={BASE_BATCH}")
+    _write_marker(df.sparkSession, base, version)
+    return rows
+
+
+def built_from(spark: SparkSession, root: str, name: str, source: str) -> bool:
+    """Whether the published version of a table was written with this ``source`` (later appends do not change that)."""
+    version = _read_marker(spark, table_dir(root, name))
+    return version is not None and version.endswith(f"-{source}")
+
+
+def feed_stamp(spark: SparkSession, folder: str, *tables: str) -> str:
+    """A short text that changes when a feed is at another place or any of its files is added, removed or rewritten."""
+    files = []
+    for table in tables:
+        fs, path = _fs(spark, f"{folder.rstrip('/')}/{table}.parquet")
+        found = fs.listStatus(path)
+        files += sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in found)
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+
+
+def replace_together(tables: dict[str, DataFrame], root: str, group: str) -> dict[str, int]:
+    """Write several tables as the new version of ``group`` and publish them in one step; returns their numbers of rows.
+
+    If any of them fails, all of the previous version stays.
+    """
+    base = table_dir(root, group)
     version = f"v-{uuid.uuid4().hex}"
-    df.write.mode("error").parquet(f"{base}/{version}/batch={BASE_BATCH}")
-    _write_marker(spark, base, version)
-    return f"{base}/{version}"
+    rows = {name: _write_counted(df, f"{base}/{version}/{name}") for name, df in tables.items()}
+    _write_marker(next(iter(tables.values())).sparkSession, base, version)
+    return rows
+
+
+def read_together(spark: SparkSession, root: str, group: str, name: str) -> DataFrame:
+    """Read one table of the published version of ``group``."""
+    base = table_dir(root, group)
+    version = _read_marker(spark, base)
+    if version is None:
+        raise FileNotFoundError(f"tables {group!r} have not been written under {root}")
+    return spark.read.parquet(f"{base}/{version}/{name}")
 
 
 def append_table(df: DataFrame, root: str, name: str, batch: str) -> str:
@@ -147,6 +193,13 @@ def append_table(df: DataFrame, root: str, name: str, batch: str) -> str:
     return target
 
 
+def has_batch(spark: SparkSession, root: str, name: str, batch: str) -> bool:
+    """Whether the published version of a table has the appended batch."""
+    base = table_dir(root, name)
+    fs, done = _fs(spark, f"{base}/{_read_marker(spark, base)}/batch=b{batch}/_SUCCESS")
+    return fs.exists(done)
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
     """Read the published version of table ``name`` under ``root``."""
     base = table_dir(root, name)

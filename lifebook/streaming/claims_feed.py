@@ -10,8 +10,8 @@ incremental updates: monthly totals, policy statuses and cohort totals.
 Incremental updates need, for the claims a batch changes, the version they
 had before the batch.  That is read from the versions table restricted to the
 batch's keys (a semi-join against a small key set), so a batch does not
-rebuild the table.  It still validates the book and scans the versions table,
-so very small batches cost more than their size suggests.
+rebuild the table.  It still scans the versions table, so very small batches
+cost more than their size suggests.  The book is validated once per run.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from lifebook.plans.inputs import book as valid_book_of
 from lifebook.plans.inputs import VALID_INPUTS_SQL, life_table
 from lifebook.sources.loaders import UNKNOWN_POLICY, claim_checks
 from lifebook.sources.schemas import RAW_SCHEMAS
-from lifebook.sources.storage import append_table, read_table, table_exists
+from lifebook.sources.storage import append_table, materialize, read_table, replace_table, table_exists
 from lifebook.streaming.feeds import (EPOCH, current_versions, epoch_batch, run_latest_versions, run_sink,
                                       stream_root, stream_source)
 
@@ -71,6 +71,11 @@ def current_claims(spark: SparkSession, root: str) -> DataFrame:
     return canonical(newest.filter(F.size("rules") == 0))
 
 
+def fixed_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid book, built once for a run: every micro-batch looks policies up in it."""
+    return materialize(valid_book_of(spark, data_dir))
+
+
 def _start_claims(spark: SparkSession, stream: DataFrame, book: DataFrame, root: str, hook=None,
                   available_now: bool = True):
     def on_batch(changed: DataFrame, epoch: int) -> DataFrame:
@@ -92,11 +97,15 @@ def run_claims_ingest(spark: SparkSession, stream: DataFrame, book: DataFrame, r
 
 
 def claims_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the claim feed of ``data_dir`` as a stream and return the claims table."""
+    """Ingest the claim feed of ``data_dir`` as a stream and publish the current claims as the ``claims`` table.
+
+    Each micro-batch adds the new versions of the claims it changes; the table
+    of current claims is put together from them once per run."""
     path = f"{data_dir.rstrip('/')}/claims.parquet"
     root = stream_root(spark, "claims_ingest", path)
-    run_claims_ingest(spark, claim_feed(spark, path), valid_book_of(spark, data_dir), root).awaitTermination()
-    return current_claims(spark, root)
+    run_claims_ingest(spark, claim_feed(spark, path), fixed_book(spark, data_dir), root).awaitTermination()
+    replace_table(current_claims(spark, root), root, CLAIMS)
+    return read_table(spark, root, CLAIMS)
 
 
 # --------------------------------------------------------------- monthly totals
@@ -140,7 +149,7 @@ def claims_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly claim totals maintained from the claim feed, late rows set aside."""
     path = f"{data_dir.rstrip('/')}/claims.parquet"
     root = stream_root(spark, "claims_monthly", path)
-    late, main = run_claims_monthly(spark, claim_feed(spark, path), valid_book_of(spark, data_dir), root)
+    late, main = run_claims_monthly(spark, claim_feed(spark, path), fixed_book(spark, data_dir), root)
     late.awaitTermination()
     main.awaitTermination()
     return monthly_totals(spark, root)
@@ -169,7 +178,7 @@ def claims_stream_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = f"{data_dir.rstrip('/')}/claims.parquet"
     root = stream_root(spark, "claims_monthly", path)
-    late, main = run_claims_monthly(spark, claim_feed(spark, path), valid_book_of(spark, data_dir), root)
+    late, main = run_claims_monthly(spark, claim_feed(spark, path), fixed_book(spark, data_dir), root)
     late.awaitTermination()
     main.awaitTermination()
     return late_claims(spark, root)
@@ -238,12 +247,13 @@ def current_statuses(spark: SparkSession, root: str, book: DataFrame) -> DataFra
 
 
 def claims_stream_mark_claimed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Policy statuses kept current from the claim feed."""
+    """Policy statuses kept current from the claim feed; the book with them is published as the ``policies`` table."""
     path = f"{data_dir.rstrip('/')}/claims.parquet"
     root = stream_root(spark, "claims_mark_claimed", path)
-    book = valid_book_of(spark, data_dir)
+    book = fixed_book(spark, data_dir)
     run_claims_mark_claimed(spark, claim_feed(spark, path), book, root).awaitTermination()
-    return current_statuses(spark, root, book)
+    replace_table(book.drop("status").join(current_statuses(spark, root, book), "policy_id"), root, "policies")
+    return read_table(spark, root, "policies").select("policy_id", "status")
 
 
 # ------------------------------------------------------------- cohort totals
@@ -288,7 +298,7 @@ def claims_stream_actual_vs_expected(spark: SparkSession, data_dir: str) -> Data
     """Running actual against expected deaths by age cohort from the claim feed."""
     path = f"{data_dir.rstrip('/')}/claims.parquet"
     root = stream_root(spark, "claims_actual_vs_expected", path)
-    static, query = run_claims_actual_vs_expected(spark, claim_feed(spark, path), valid_book_of(spark, data_dir),
+    static, query = run_claims_actual_vs_expected(spark, claim_feed(spark, path), fixed_book(spark, data_dir),
                                                   life_table(spark, data_dir), root)
     query.awaitTermination()
     return cohort_totals(spark, root, static)

@@ -1,10 +1,13 @@
-"""Replaced feeds, rows without a key and interrupted publishing."""
+"""Replaced feeds, rows without a key, appended batches and interrupted publishing."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
 from pyarrow import parquet
 
-from lifebook.plans import new_business
+from lifebook.plans import claim_jobs, new_business, rebuild
 from lifebook.sources import loaders, storage
 from lifebook.streaming import submissions_feed
 
@@ -38,3 +41,53 @@ def test_publishing_replaces_the_marker(spark, scratch):
     for n in (1, 2):
         storage.replace_table(spark.range(n), root, "numbers")
         assert storage.read_table(spark, root, "numbers").count() == n
+
+
+def _copied(source, folder, *tables):
+    folder.mkdir(exist_ok=True)
+    for table in tables:
+        (folder / f"{table}.parquet").write_bytes(open(f"{source}/{table}.parquet", "rb").read())
+    return folder
+
+
+def _files(root, name):
+    return {p: p.stat().st_mtime_ns for p in root.glob(f"{name}/v-*/**/*.parquet")}
+
+
+def test_new_business_is_appended_once_and_leaves_earlier_files(spark, sf0001, scratch):
+    folder = _copied(sf0001, scratch / "appended", "policy_submissions", "policies")
+    feed = folder / "policy_submissions.parquet"
+    requests = parquet.read_table(feed)
+    half = requests.num_rows // 2
+    root = Path(storage.warehouse(spark))
+    parquet.write_table(requests.slice(0, half), feed)
+    first = new_business.append_new_business(spark, str(folder)).count()
+    before = _files(root, "policies")
+    assert new_business.append_new_business(spark, str(folder)).count() == first and _files(root, "policies") == before
+    parquet.write_table(requests.slice(half), feed)  # the next day's batch
+    second = new_business.append_new_business(spark, str(folder))
+    after = _files(root, "policies")
+    assert second.count() > first and before.items() < after.items()
+    assert second.select("policy_id").distinct().count() == second.count()
+
+
+def test_claims_for_deaths_are_appended_once(spark, sf0001, scratch):
+    folder = _copied(sf0001, scratch / "deaths", "deaths", "policies", "claims")
+    root = Path(storage.warehouse(spark))
+    first = sorted(map(tuple, claim_jobs.book_update_from_deaths(spark, str(folder)).collect()))
+    before = _files(root, "claims")
+    assert sorted(map(tuple, claim_jobs.book_update_from_deaths(spark, str(folder)).collect())) == first
+    assert _files(root, "claims") == before
+
+
+def test_failed_rebuild_keeps_all_tables(spark, sf0001, scratch):
+    folder = _copied(sf0001, scratch / "rebuilt", "mortality_life_table", "policies", "claims", "policy_terms")
+    root = storage.warehouse(spark)
+    for row in rebuild.rebuild_all_tables(spark, str(folder)).collect():
+        assert row.rows_read == row.repeated_rows + row.superseded_rows + row.rejected_rows + row.loaded_rows
+        assert storage.read_together(spark, root, rebuild.TABLES, row.table_name).count() == row.loaded_rows
+    kept = storage.read_together(spark, root, rebuild.TABLES, "policies").count()
+    (folder / "policy_terms.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        rebuild.rebuild_all_tables(spark, str(folder))
+    assert storage.read_together(spark, root, rebuild.TABLES, "policies").count() == kept
