@@ -22,7 +22,6 @@ from lifebook.llm.shared import saved
 LEAST_LENGTH = 12         # characters of a candidate word that no credential name is before
 LABELLED_FINDINGS = 20_000  # findings that the forest is trained on, at most about
 COMMON_GROUPS = 300       # three-letter groups that count as ordinary language
-DICTIONARY_ROWS = 2_000   # texts that those are counted in
 TREES, DEPTH = 30, 6
 MASK = "[secret]"
 
@@ -85,8 +84,8 @@ def assigned() -> Column:
 
 
 def common_groups(docs: DataFrame) -> list[str]:
-    """The most frequent three-letter groups in the words of up to DICTIONARY_ROWS texts."""
-    words = docs.filter("text is not null").limit(DICTIONARY_ROWS).select(
+    """The most frequent three-letter groups in the words of all texts."""
+    words = docs.select(
         F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
     groups = words.groupBy("word").count().select("count", F.explode(F.expr(
         "transform(sequence(1, length(word) - 2), i -> substring(word, i, 3))")).alias("letters"))

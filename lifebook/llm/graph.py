@@ -71,7 +71,8 @@ def components(links: DataFrame) -> DataFrame:
     list of neighbours is ever gathered.  Self-links and nulls are ignored.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b")
-    links = saved(links.mapInArrow(_contract, _EDGES).distinct(), "links")
+    # saved first: tasks then run one Python step at a time, and an executor holds half as many workers
+    links = saved(saved(links, "links").mapInArrow(_contract, _EDGES).distinct(), "links")
     mark = None
     while True:
         now = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long")),

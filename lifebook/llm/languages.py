@@ -21,6 +21,7 @@ from lifebook.llm.shared import text_bytes, text_slices
 
 EXCERPTS = 32      # labelled texts that a language is learned from, at most
 EXCERPT = 600      # letters taken of each
+CUTS = 6              # that an excerpt of a longer text is put together from
 PIECE = 512        # bytes that are parsed as one piece; each piece begins a phrase
 UNKNOWN = "und"
 
@@ -86,8 +87,11 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = (labelled.filter("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang")
               .withColumn("n", rank).filter(F.col("n") <= EXCERPTS).select("doc_id", F.col("lang").alias("own")))
-    texts = labelled.join(F.broadcast(chosen), "doc_id").filter("lang = own").select(
-        "lang", F.substring("text", 1, EXCERPT).alias("text")).distinct().orderBy("lang", "text").collect()
+    # pieces from places all over a text, so that a shared opening is not all that is learned
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(CUTS - 1)), lambda k: F.substring(
+        "text", (F.pmod(F.xxhash64("doc_id", k), F.greatest(F.length("text") - EXCERPT // CUTS, F.lit(0)) + 1) + 1).cast("int"), F.lit(EXCERPT // CUTS)))
+    excerpt = F.when(F.length("text") <= EXCERPT, F.col("text")).otherwise(F.array_join(pieces, " "))
+    texts = labelled.join(F.broadcast(chosen), "doc_id").filter("lang = own").select("lang", excerpt.alias("text")).distinct().orderBy("lang", "text").collect()
     by_name: dict[str, list[bytes]] = {}
     for row in texts:
         by_name.setdefault(row.lang, []).append(row.text.encode())

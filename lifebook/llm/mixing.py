@@ -21,8 +21,9 @@ from lifebook.llm.shared import saved
 
 WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in code-point order, repeating
 MOST_REPEATS = 3           # times that a document may be taken
-BLOCKS = 1024              # blocks of a source, at most
-LEVELS = 6                 # halvings; the mix has 2 ** LEVELS shards
+LEVELS = 6                 # halvings, at least; the mix has 2 ** levels shards
+SHARD_WORDS = 100_000_000  # that a shard has at most, about
+BLOCKS = 16                # blocks of a source for each shard, at most
 SEED = 20_240
 
 _PLAN = "source string, block long, repeat int, shard int"
@@ -98,13 +99,15 @@ def _stretches(blocks: pd.DataFrame) -> pd.DataFrame:
                          "repeat": repeat[order], "shard": shard})
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, levels: int = LEVELS) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, levels: int | None = None) -> DataFrame:
     """Add to each document how the mix takes it; the same input always gives the same mix.
 
     ``docs`` has doc_id, source and text.  The result has their columns and
     ``mixing``, a struct of size (words), source_size, target (words wanted
     from the source) and draws (an array with the shard of each time that the
-    mix takes the document; empty if it does not).
+    mix takes the document; empty if it does not).  There are 2 ** ``levels``
+    shards, by default as many as the words ask for.  A column of ``docs`` that is
+    called mixing is replaced.
 
     Null is a source of its own, the last one.  Null and empty texts have size
     0 and weigh nothing; they come along with their block.
@@ -116,6 +119,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, levels: int = LEV
     sources["null"] = sources["source"].isna()
     sources["order"] = [x.encode("utf-32-be") if isinstance(x, str) else b"" for x in sources["source"]]
     sources = sources.sort_values(["null", "order"]).reset_index(drop=True).drop(columns=["null", "order"])
+    docs = docs.drop("mixing")
+    if levels is None:
+        levels = max(LEVELS, int(np.ceil(np.log2(max(sources["source_size"].sum(), 1) / SHARD_WORDS))))
     if sources.empty:
         return docs.withColumn("mixing", F.lit(None).cast(
             "struct<size: bigint, source_size: bigint, target: double, draws: array<int>>"))
@@ -126,7 +132,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, levels: int = LEV
     table = F.broadcast(spark.createDataFrame(  # one row per source
         sources, "source string, source_size long, docs long, target double, position int"))
 
-    block = F.pmod("key", F.least(F.col("docs") * 2, F.lit(BLOCKS)))
+    block = F.pmod("key", F.least(F.col("docs") * 2, F.lit(BLOCKS << levels)))
     blocks = (sized.join(table, sized.source.eqNullSafe(table.source)).select(table.source, "position", "target", block.alias("block"), "size")
               .groupBy("source", "position", "target", "block").agg(F.sum("size").alias("size")))
 
@@ -136,7 +142,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, levels: int = LEV
         own["times"] = _draw(float(own["target"][0]), own["size"].to_numpy(), random)
         return own[["source", "position", "block", "times"]]
 
-    # at most BLOCKS rows for a source, however large it is
+    # a few rows for each source and shard, however large the source is
     quotas = saved(blocks.groupBy("position").applyInPandas(quota, "source string, position int, block long, times int"), "quotas")
     totals = quotas.groupBy("position").agg(F.sum("times").alias("n")).toPandas().set_index("position")["n"]
     shards = split_quotas(totals.reindex(range(len(sources)), fill_value=0).to_numpy(np.int64), levels,
@@ -155,17 +161,18 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, levels: int = LEV
     return taken.select("row.*", F.struct("size", "source_size", "target", F.coalesce("draws", empty).alias("draws")).alias("mixing"))
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, levels: int = LEVELS) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, levels: int | None = None) -> DataFrame:
     """The mix itself: each document as often as it is taken, shard by shard, each shard in shuffled order."""
-    taken = mix(docs, weights, levels)
+    whole = F.struct(*docs.columns).alias("row")  # with a column called mixing, if there is one
+    taken = mix(docs.select("doc_id", "source", "text", whole), weights, levels)
     # each draw of a document has its own place in the order
-    rows = taken.select(F.struct(*docs.columns).alias("row"), F.posexplode("mixing.draws").alias("repeat", "shard"))
+    rows = taken.select("row", F.posexplode("mixing.draws").alias("repeat", "shard"))
     place = F.xxhash64("row.doc_id", "row.text", "repeat", F.lit(SEED))
     return (rows.withColumn("place", place).repartition("shard").sortWithinPartitions("shard", "place").select("row.*"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How the mix takes each stored document: doc_id, size, source_size, target and taken (words, repeats counted)."""
+    """How the mix takes each stored document: doc_id, size, source_size, target and taken (words, repeats counted) and shards."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
     return mix(docs).select("doc_id", "mixing.size", "mixing.source_size", "mixing.target",
-                            (F.col("mixing.size") * F.size("mixing.draws")).alias("taken"))
+                            (F.col("mixing.size") * F.size("mixing.draws")).alias("taken"), F.col("mixing.draws").alias("shards"))

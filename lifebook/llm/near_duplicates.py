@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifebook.llm.graph import components, local_roots
@@ -209,6 +209,30 @@ def _groups(families: DataFrame) -> DataFrame:
     return alone.unionAll(cut)
 
 
+def possible_members(keys: DataFrame, column: str) -> Column:
+    """Condition that holds for every row whose 64-bit hash ``column`` is in ``keys``, and for few others.
+
+    It spares a join most rows that have no partner, before they are shuffled.
+    The table of bits behind it has a fixed size of 16 MB; with very many keys
+    it lets more rows through, and none is ever lost.
+    """
+    places = F.explode(F.array(*[F.shiftrightunsigned(column, 27 * k).bitwiseAND((1 << 27) - 1) for k in (0, 1)]))
+    marks = (keys.select(places.alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow())
+    bits = np.zeros(1 << 21, np.int64)
+    bits[marks.column("at").to_numpy()] = marks.column("bits").to_numpy()
+
+    @F.arrow_udf("boolean")
+    def marked(hashes: pa.Array) -> pa.Array:
+        values = hashes.to_numpy(zero_copy_only=False)
+        found = np.ones(len(values), bool)
+        for k in (0, 1):
+            place = (values >> (27 * k)) & ((1 << 27) - 1)
+            found &= (bits[place >> 6] >> (place & 63)) & 1 == 1
+        return pa.array(found)
+    return marked(column)
+
+
 def row_key():
     """Column expression: a hash of a document's id and text, the same for repeated rows only."""
     return F.xxhash64("doc_id", "text")
@@ -237,7 +261,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     families = sets.join(families, sets.set_key == families.node).select(
         "set_key", "row_key", "n_shingles", F.col("component").alias("family"))
     families = saved(families, "families")
-    texts = (docs.join(families.select("set_key", "row_key"), "row_key").select("set_key", "text"))
+    # only texts that are compared travel
+    texts = (docs.filter(possible_members(families, "row_key")).join(families.select("set_key", "row_key"), "row_key")
+             .select("set_key", "text"))
     links = (_groups(families).join(texts, "set_key")
              .groupBy("family", "i", "j").applyInArrow(_compare(width, threshold), "a long, b long"))
     linked = components(links)

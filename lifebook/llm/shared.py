@@ -47,6 +47,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
+    # a worker waits for its next task with what it holds: hand unused memory back first
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

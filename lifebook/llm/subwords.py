@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from lifebook.llm.shared import SLICE_BYTES, text_slices
 
 KNOWN_WORDS = 150_000  # words that a worker remembers before it starts afresh
+KNOWN_LETTERS = 4_000_000  # and their letters: a few very long words count like many
+DECODED = 1 << 18      # ids that are decoded at once
 SHORT = 64             # letters of a word up to which words are merged together
 BEGINNING = 4          # letters that bound how long a token from there can be
 _NEVER = np.int64(1) << 40
@@ -250,9 +252,11 @@ class _Memory:
 
     def clear(self) -> None:
         self.index: dict[str, int] = {}
+        self.letters = 0
         self.ids, self.begins = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.letters += sum(map(len, words))
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
         self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
         self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(sizes)])
@@ -278,7 +282,7 @@ class _Memory:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and each text's offset."""
-        if len(self.index) > KNOWN_WORDS:
+        if len(self.index) > KNOWN_WORDS or self.letters > KNOWN_LETTERS:
             self.clear()
         words: list[str] = []
         rows = np.zeros(len(texts) + 1, np.int64)
@@ -325,10 +329,16 @@ def decoded(path: str, ids: str = "ids"):
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = _memory(path).tokenizer.names
         for column in columns:
-            tokens = names.take(column.flatten())
             sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
-            offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-            yield pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), tokens), " ")
+            begins = np.concatenate(([0], np.cumsum(sizes)))
+            parts, at = [pa.array([], pa.string())], 0
+            while at < len(sizes):
+                to = max(at + 1, int(np.searchsorted(begins, begins[at] + DECODED, side="right")) - 1)
+                tokens = names.take(column.slice(at, to - at).flatten())
+                offsets = pa.array((begins[at: to + 1] - begins[at]).astype(np.int32))
+                parts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " "))
+                at = to
+            yield pa.concat_arrays(parts)
     return run(ids)
 
 

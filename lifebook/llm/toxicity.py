@@ -141,25 +141,28 @@ def fit_severity(labelled: DataFrame) -> SeverityModel | None:
     Repeated texts count once.  Where the labels tell only clean from toxic,
     toxic texts with more marked words and beginnings than the median toxic
     text form a second, severe grade.  A column ``weight`` tells how many texts
-    a drawn one stands for.  Returns None if no grade is above 0.
+    a drawn one stands for.  With few toxic texts a feature needs the support of
+    half of them.  Returns None if no grade is above 0; toxic labels that nothing
+    explains are an error, since a model without features would pass every text.
     """
     if "weight" not in labelled.columns:
         labelled = labelled.withColumn("weight", F.lit(1.0))
     labelled = labelled.filter("text is not null and grade is not null").groupBy("text").agg(
         F.max("grade").cast("int").alias("grade"), F.max("weight").alias("weight"))
-    total, toxic = labelled.agg(F.sum("weight"), F.sum(F.when(F.col("grade") > 0, F.col("weight")))).first()
+    total, toxic, examples = labelled.agg(F.sum("weight"), F.sum(F.when(F.col("grade") > 0, F.col("weight"))),
+                                          F.count_if(F.col("grade") > 0)).first()
     if not toxic:
         return None
     rate = toxic / total
     counts = labelled.mapInArrow(_count, _SCHEMA).groupBy("feature").agg(
         F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
     # features much more common in toxic texts, the best supported first
-    marked = (counts.filter((F.col("seen") >= LEAST_TEXTS) & (F.col("toxic") > F.col("texts") * (1 + rate) / 2))
+    marked = (counts.filter((F.col("seen") >= min(LEAST_TEXTS, (examples + 1) // 2)) & (F.col("toxic") > F.col("texts") * (1 + rate) / 2))
               .withColumn("gain", F.col("toxic") * F.log(F.col("toxic") / F.col("texts") / rate))
               .orderBy(F.desc("gain"), "feature").limit(FEATURES).select("feature").toPandas())
     known = np.sort(marked["feature"].to_numpy(np.int64))
     if not len(known):
-        return None
+        raise ValueError(f"nothing tells the {examples} texts labelled toxic from the clean ones")
     table = labelled.mapInArrow(_describe(known), "grade int, weight double, features array<int>").toArrow()
     grades = table.column("grade").to_numpy().astype(np.int64)
     lists = table.column("features").combine_chunks()

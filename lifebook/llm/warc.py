@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
+from lifebook.operators.joins import small_side
 from lifebook.llm.shared import output_batch, saved, scratch_path
 
 FILE_BYTES = 256 << 20      # an archive is closed once it has grown beyond this
@@ -88,22 +89,28 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages (record_id, target_uri, payload text) as archives under ``folder``: their file and number of records.
 
     Of pages with equal payloads of at least LEAST_REVISIT bytes the one with
-    the smallest record_id is stored; the others revisit it, without a payload.
+    the smallest record_id is stored; the others, repeated rows included, revisit
+    it, without a payload.  A repeated page gets a record id of its own.
     A null payload counts as empty, and a page without record_id is stored
     under a name made of its digest.  A task that runs twice leaves a file
     that the result does not name.
     """
     text = F.coalesce("payload", F.lit(""))
-    rows = pages.select("record_id", "target_uri", text.alias("payload"), F.sha2(text.cast("binary"), 256).alias("digest"))
+    rows = pages.select("record_id", "target_uri", text.alias("payload"), F.sha2(text.cast("binary"), 256).alias("digest"),
+                        F.monotonically_increasing_id().alias("row"))  # tells repeated pages apart
+    named = F.when(F.col("record_id").isNotNull(), F.struct("record_id", "row"))
     first = (rows.filter(F.octet_length("payload") >= LEAST_REVISIT).groupBy("digest")
-             .agg(F.min("record_id").alias("first"), F.count("*").alias("n")).filter("n > 1 and first is not null")
+             .agg(F.min(named).alias("first"), F.count("*").alias("n")).filter("n > 1 and first is not null")
              .select(F.col("digest").alias("same"), "first"))
-    again = F.col("first").isNotNull() & ~F.col("record_id").eqNullSafe(F.col("first"))
-    typed = rows.join(first, F.col("digest") == F.col("same"), "left").select(
-        F.coalesce(F.concat(F.lit("urn:page:"), "record_id"), F.concat(F.lit("urn:sha256:"), "digest")).alias("record_id"),
+    again = F.col("first").isNotNull() & (F.col("row") != F.col("first.row"))
+    repeated = small_side(rows.groupBy(F.col("record_id").alias("id")).agg(F.min("row").alias("original"), F.count("*").alias("n"))
+                          .filter("n > 1 and id is not null"))
+    copy = F.when(F.col("row") > F.col("original"), F.concat(F.lit(":"), "row")).otherwise("")
+    typed = rows.join(first, F.col("digest") == F.col("same"), "left").join(repeated, F.col("record_id") == F.col("id"), "left").select(
+        F.coalesce(F.concat(F.lit("urn:page:"), "record_id", copy), F.concat_ws(":", F.lit("urn:sha256"), "digest", "row")).alias("record_id"),
         "target_uri", F.octet_length("payload").alias("length"), F.when(again, "").otherwise(F.col("payload")).alias("payload"), "digest",
         F.when(again, "revisit").otherwise("response").alias("record_type"),
-        F.concat(F.lit("urn:page:"), "first").alias("refers_to"))
+        F.concat(F.lit("urn:page:"), "first.record_id").alias("refers_to"))
     date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
     return saved(typed.mapInArrow(_writer(folder, date), "file string, records long"), "archives")
 
@@ -178,6 +185,8 @@ class ArchiveReader(DataSourceReader):
                 if (x.path.endswith(".warc.gz") if self.files is None else x.base_name in self.files)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # Spark's stand-in where there are no files
+            return
         system, _ = _open(self.path)
         rows, held = [], 0
         with system.open_input_file(partition.value) as file:
@@ -264,7 +273,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = read_archives(spark, target, files=files)
 
     def page(column: str):
-        return F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+        return F.regexp_extract(column, r"^urn:page:(-?\d+)(?::\d+)?$", 1).try_cast("long")
 
     stored = F.col("payload").isNotNull()
     return records.select(
