@@ -4,7 +4,9 @@ The model reads the subwords before a place through causal self-attention and
 weighs a few learned distributions over the next subword by what it finds.
 Long texts are cut into overlapping windows: the first half of a window is
 context, the second half is scored, so each subword is scored once.  A word's
-chance mixes the chance of its subwords with its share in the whole corpus.
+chance is that of its subwords and of a new word beginning after them, given
+that one begins here, so the chances of all words add up to 1 at most.  It is
+mixed with the word's share in the whole corpus.
 """
 
 from __future__ import annotations
@@ -22,17 +24,19 @@ from pyspark.sql import functions as F
 from lifebook.llm.shared import output_batch, saved, text_bytes, text_slices
 from lifebook.llm.words import word_hashes, word_spans
 
-HALF = 32                # subwords scored in a window, after as many of context
-WIDTH, EXPERTS = 16, 16  # of the model
+HALF = 16                # subwords scored in a window, after as many of context
+WIDTH, EXPERTS = 8, 8    # of the model
 TRAINING_TEXTS = 400     # texts that the first weights are fitted on, at most about; all texts refine them
 TRAINING_LETTERS = 2_000  # taken of each
 STEPS, BATCH = 500, 64
-REFINING_BATCH = 512     # windows in a step over all texts
+REFINING_BATCH = 1024    # windows in a step over all texts
+FIRST_WEIGHT = 1_000     # subwords that an expert's distribution before counting stands for
 PARTS = 64               # that the weights are cut into to be averaged
 COMMON_WORDS = 1 << 18   # most frequent words whose counts every task holds; the others are joined
 KNOWN_WORDS = 150_000    # words whose subwords a worker remembers
-WORD_SHARE = 0.7         # weight of the corpus counts in a word's chance
+WORD_SHARE = 0.2         # weight of the corpus counts in a word's chance
 
+_SCALE = np.float32(WIDTH ** 0.5)
 
 _PARTS_SCHEMA = pa.schema([("part", pa.int32()), ("n", pa.float64()), ("total", pa.list_(pa.float64()))])
 
@@ -48,6 +52,7 @@ class LanguageModel:
     bias: np.ndarray
     gate: np.ndarray
     chances: np.ndarray
+    begin: np.ndarray  # each expert's chance that a new word or the end comes next
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -83,58 +88,72 @@ def fit_model(texts: list[np.ndarray], size: int, end: int, steps: int = STEPS)
     return w
 
 
-def _step(w: dict, moments: dict, stream: np.ndarray, at: np.ndarray, step: int, rate: float) -> None:
-    """One gradient step (Adam) on the windows of ``stream`` that begin at ``at``."""
+def _step(w: dict, moments: dict, stream: np.ndarray, at: np.ndarray, step: int, rate: float,
+          experts: np.ndarray | None = None) -> np.ndarray:
+    """One gradient step (Adam) on the windows of ``stream`` that begin at ``at``.
+
+    Returns how often each expert accounts for each subword there.  With given
+    ``experts`` their own logits are left alone.
+    """
     span, size = 2 * HALF, len(w["embed"])
     at = at[:, None] + np.arange(span + 1)
     seen, wanted = stream[at[:, :-1]], stream[at[:, 1:]]
     distance = np.maximum(np.arange(span)[:, None] - np.arange(span), 0)
     x = w["embed"][seen]
     q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-    look = _softmax(q @ k.transpose(0, 2, 1) / 4 + _masked(w["bias"], span, span))
+    look = _softmax(q @ k.transpose(0, 2, 1) / _SCALE + _masked(w["bias"], span, span))
     h = x + look @ v
-    gates, experts = _softmax(h @ w["gate"]), _softmax(w["logits"])
+    gates, fixed = _softmax(h @ w["gate"]), experts is not None
+    experts = experts if fixed else _softmax(w["logits"])
     parts = gates * experts.T[wanted]
     owed = parts / np.maximum(parts.sum(axis=-1, keepdims=True), 1e-30)  # each expert's part in the outcome
     n = wanted.size
-    g = {"logits": owed.sum(axis=(0, 1))[:, None] * experts / n}
     flat = owed.reshape(n, EXPERTS)
-    for e in range(EXPERTS):
-        g["logits"][e] -= np.bincount(wanted.ravel(), flat[:, e], size) / n
+    counts = np.stack([np.bincount(wanted.ravel(), flat[:, e], size) for e in range(EXPERTS)])
+    g = {} if fixed else {"logits": (owed.sum(axis=(0, 1))[:, None] * experts - counts) / n}
     d_gate = (gates - owed) / n
     g["gate"] = np.tensordot(h, d_gate, ((0, 1), (0, 1)))
     d_h = d_gate @ w["gate"].T
     d_v, d_look = look.transpose(0, 2, 1) @ d_h, d_h @ v.transpose(0, 2, 1)
     d_score = look * (d_look - (d_look * look).sum(axis=-1, keepdims=True))
     g["bias"] = np.bincount(distance.ravel(), d_score.sum(axis=0).ravel(), span)
-    d_q, d_k = d_score @ k / 4, d_score.transpose(0, 2, 1) @ q / 4
+    d_q, d_k = d_score @ k / _SCALE, d_score.transpose(0, 2, 1) @ q / _SCALE
     for name, d in (("q", d_q), ("k", d_k), ("v", d_v)):
         g[name] = np.tensordot(x, d, ((0, 1), (0, 1)))
     d_x = (d_h + d_q @ w["q"].T + d_k @ w["k"].T + d_v @ w["v"].T).reshape(n, WIDTH)
     g["embed"] = np.stack([np.bincount(seen.ravel(), d_x[:, c], size) for c in range(WIDTH)], axis=1)
-    for name, x in w.items():
-        first, second = moments[name]
+    for name in g:
+        x, (first, second) = w[name], moments[name]
         first += 0.1 * (g[name] - first)
         second += 0.01 * (g[name] ** 2 - second)
         x -= (rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+    return counts
 
 
 def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> LanguageModel:
-    """Train on every window of the texts once: each task from the same weights, which are then averaged by subwords read."""
-    names, span = list(w), 2 * HALF
+    """Train on every window of the texts once: each task from the same weights, which are then averaged by subwords read.
+
+    The experts' distributions are not averaged but counted: how often each one
+    accounts for a subword, over all texts.
+    """
+    names, span = [k for k in w if k != "logits"], 2 * HALF
+    start = _softmax(w["logits"])
     schema = "part int, n double, total array<double>"
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, random = _subwords(tokenizer), np.random.default_rng(3)
-        own = {k: x.copy() for k, x in w.items()}
+        own = {k: w[k].copy() for k in names}
         moments = {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in own.items()}
         seen, step, stream = np.zeros(coder.size), 0, np.array([coder.end])
+        counts = np.zeros_like(start, np.float64)
 
         def learn(begins: np.ndarray, step: int) -> int:
             begins = random.permutation(begins)
             for a in range(0, len(begins), REFINING_BATCH):
                 step += 1
-                _step(own, moments, stream, begins[a: a + REFINING_BATCH], step, 0.01 / np.sqrt(step))
+                # what was counted so far soon outweighs the first guess
+                experts = (counts + FIRST_WEIGHT * start) / (counts.sum(axis=1, keepdims=True) + FIRST_WEIGHT)
+                counts[:] += _step(own, moments, stream, begins[a: a + REFINING_BATCH], step, 0.01 / np.sqrt(step), experts.astype(np.float32))
             return step
 
         for batch in text_slices(batches, "text"):
@@ -154,7 +173,7 @@ def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> Lan
                 stream = np.resize(stream, span + 1)
             learn(np.minimum(span * np.arange(-(-(len(stream) - 1) // span)), len(stream) - span - 1), step)
         n = seen.sum()
-        flat = np.concatenate([*[own[k].ravel() * n for k in names], seen])
+        flat = np.concatenate([*[own[k].ravel() * n for k in names], counts.ravel(), seen])
         for part, values in enumerate(np.array_split(flat, PARTS)):
             yield pa.RecordBatch.from_pylist([{"part": part, "n": n, "total": values}], _PARTS_SCHEMA)
 
@@ -170,27 +189,32 @@ def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> Lan
 
     parts = learned.select("text").mapInArrow(train, schema).repartition("part").mapInArrow(add, schema).toArrow().sort_by("part")
     size = len(w["embed"])
-    share = np.full(size, 1 / size)
+    share, experts = np.full(size, 1 / size), start
     if parts.num_rows:
         flat = np.concatenate([x.values.to_numpy() for x in parts.column("total")]) / parts.column("n")[0].as_py()
-        cuts = np.cumsum([w[k].size for k in names])
-        *means, share = np.split(flat, cuts)
+        *means, counts, share = np.split(flat, np.cumsum([*[w[k].size for k in names], start.size]))
+        counts = counts.reshape(start.shape) * parts.column("n")[0].as_py()
+        experts = (counts + FIRST_WEIGHT * share) / (counts.sum(axis=1, keepdims=True) + FIRST_WEIGHT)
         w = {k: x.reshape(w[k].shape).astype(np.float32) for k, x in zip(names, means)}
     # a little of the overall share keeps every subword possible
-    chances = 0.98 * _softmax(w["logits"]) + 0.02 * (0.9 * share + 0.1 / size)
+    chances = 0.98 * experts + 0.02 * (0.9 * share + 0.1 / size)
     embed = w["embed"]
-    return LanguageModel(embed @ w["q"] / 4, embed @ w["k"], embed @ w["v"], embed, w["bias"], w["gate"],
-                         np.ascontiguousarray(chances.T.astype(np.float32)))
+    chances = chances.astype(np.float32)
+    return LanguageModel(embed @ w["q"] / _SCALE, embed @ w["k"], embed @ w["v"], embed, w["bias"], w["gate"],
+                         np.ascontiguousarray(chances.T), chances[:, _subwords(tokenizer).begins_word].sum(axis=1))
+
 
+def score_subwords(model: LanguageModel, ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Natural logarithms of each subword's chance and of the chance that a word begins at its place.
 
-def score_subwords(model: LanguageModel, ids: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
-    """Natural logarithm of each subword's chance, texts end to end as ``ids``; a text is preceded by ``end``."""
+    Texts are end to end in ``ids``; a text is preceded by ``end``.
+    """
     sizes = np.diff(offsets)
     windows = -(-sizes // HALF)
     text = np.repeat(np.arange(len(sizes)), windows)
     first = HALF * (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows))  # scored in its text
     mask = _masked(model.bias, HALF, 2 * HALF)
-    out = np.zeros(len(ids), np.float32)
+    out, begins = np.zeros(len(ids), np.float32), np.zeros(len(ids), np.float32)
     for a in range(0, len(text), 512):
         start, base, size = first[a: a + 512, None], offsets[text[a: a + 512]][:, None], sizes[text[a: a + 512]][:, None]
         place = start + np.arange(-HALF, HALF) - 1  # what is seen: the subwords before those scored
@@ -207,8 +231,9 @@ def score_subwords(model: LanguageModel, ids: np.ndarray, offsets: np.ndarray, e
         gates = _softmax(h @ model.gate)
         wanted = ids[np.minimum(base + scored, len(ids) - 1)]
         chance = np.einsum("whe,whe->wh", gates, model.chances[wanted])
-        out[(base + scored)[good]] = np.log(chance[good])
-    return out
+        at = (base + scored)[good]
+        out[at], begins[at] = np.log(chance[good]), np.log((gates @ model.begin)[good])
+    return out, begins
 
 
 class _Subwords:
@@ -222,6 +247,9 @@ class _Subwords:
         self.tokenizer.encode_special_tokens = True
         self.size = self.tokenizer.get_vocab_size()
         self.end = self.tokenizer.token_to_id("<|endoftext|>")
+        # subwords that open a word (they carry the blank before it), and the end
+        self.begins_word = np.zeros(self.size, bool)
+        self.begins_word[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith("Ġ")] + [self.end]] = True
         self.hashes, self.begins, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -275,9 +303,14 @@ def _score(path: str, model: LanguageModel, words: np.ndarray, counts: np.ndarra
             at = np.arange(len(ids)) + np.repeat(row, sizes)
             closed = np.full(len(ids) + n, coder.end, np.int64)
             closed[at] = ids
-            chance = score_subwords(model, closed, bounds[rows] + np.arange(n + 1), coder.end).astype(np.float64)
+            chance, begin = score_subwords(model, closed, bounds[rows] + np.arange(n + 1), coder.end)
+            chance, begin = chance.astype(np.float64), begin.astype(np.float64)
             stops = np.delete(np.arange(len(closed)), at)
-            by_word = np.add.reduceat(chance[at], bounds[:-1]) if len(hashes) else np.zeros(0)
+            by_word = np.zeros(0)
+            if len(hashes):  # its subwords, then another word, given that one begins
+                opens = at[bounds[:-1]]
+                by_word = np.add.reduceat(chance[at], bounds[:-1]) - begin[opens] + begin[opens + sizes]
+            chance -= begin
             signed = hashes.view(np.int64)
             place = np.minimum(np.searchsorted(words, signed), max(len(words) - 1, 0))
             common = words[place] == signed if len(words) else np.zeros(len(signed), bool)
