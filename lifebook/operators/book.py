@@ -42,8 +42,8 @@ def latest_submissions(submissions: DataFrame) -> DataFrame:
     return latest.select("policy_id", "r.*")
 
 
-def rate_submissions(latest: DataFrame) -> DataFrame:
-    """Rate valid latest requests: rule class, rated premium, status Active."""
+def rate_submissions(latest: DataFrame, *also: str) -> DataFrame:
+    """Rate valid requests: rule class, rated premium, status Active; ``also`` names columns to keep besides."""
     valid = latest.filter(F.size(failed_rules(submission_checks())) == 0)
     smoker = F.col("is_smoker") == 1
     return valid.select(
@@ -51,7 +51,7 @@ def rate_submissions(latest: DataFrame) -> DataFrame:
         "sum_assured",
         rated_premium("holder_age", "holder_gender", smoker, "sum_assured").alias("annual_premium"),
         rule_risk_class("holder_age", smoker).alias("risk_class"),
-        F.lit(DEFAULT_STATUS).alias("status"))
+        F.lit(DEFAULT_STATUS).alias("status"), *also)
 
 
 def rate_new_business(submissions: DataFrame):

@@ -134,18 +134,18 @@ def latest_claim_versions(raw: DataFrame) -> DataFrame:
     return latest.select("claim_id", *[F.col(f"r.{c}").alias(c) for c in other], F.col("r.received_at").alias("received_at"))
 
 
-def _canonical_claims(df: DataFrame) -> DataFrame:
+def _canonical_claims(df: DataFrame, *also: str) -> DataFrame:
     return df.select("claim_id", "policy_id", "claim_amount",
-                     exact_date("accident_date").alias("accident_date"), "report_delay_days")
+                     exact_date("accident_date").alias("accident_date"), "report_delay_days", *also)
 
 
-def well_formed_claims(raw: DataFrame) -> DataFrame:
-    """The latest version of each claim that passes every rule on its own columns.
+def well_formed_claims(raw: DataFrame, *also: str) -> DataFrame:
+    """The latest version of each claim that passes every rule on its own columns; ``also`` names columns to keep besides.
 
     Joined to the valid book on policy_id, these are the valid claims; jobs
     that join the book anyway take them from here and read the book once.
     """
-    return _canonical_claims(latest_claim_versions(raw).filter(F.size(failed_rules(claim_checks())) == 0))
+    return _canonical_claims(latest_claim_versions(raw).filter(F.size(failed_rules(claim_checks())) == 0), *also)
 
 
 def valid_claims(raw: DataFrame, book: DataFrame) -> DataFrame:
