@@ -35,6 +35,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "policy_terms": _schema(
         ("policy_id", StringType()), ("version", IntegerType()), ("issue_date", StringType()),
         ("term_years", IntegerType())),
+    "death_notices": _schema(
+        ("notice_id", LongType()), ("notified_at", TimestampType()), ("policy_id", StringType()),
+        ("death_date", StringType())),
 }
 
 # Validated (canonical) tables: flags are booleans and dates are dates.

@@ -45,19 +45,22 @@ def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def stream_root(spark: SparkSession, name: str, source: str) -> str:
-    """Output and checkpoint folder of a feed job, one per job and source.
+def stream_root(spark: SparkSession, name: str, *sources: str) -> str:
+    """Output and checkpoint folder of a feed job, one per job and its sources.
 
     The file source never reads a path again.  A feed that is a single file
     and has been replaced is therefore a new source, known by its length and
     time of change, and is read from the start.
     """
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jpath) and fs.isFile(jpath):
-        status = fs.getFileStatus(jpath)
-        source = f"{source}?{status.getLen()}-{status.getModificationTime()}"
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    known = []
+    for source in sources:
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(jpath) and fs.isFile(jpath):
+            status = fs.getFileStatus(jpath)
+            source = f"{source}?{status.getLen()}-{status.getModificationTime()}"
+        known.append(source)
+    digest = hashlib.sha1("\n".join(known).encode("utf-8")).hexdigest()[:16]
     return f"{warehouse(spark)}/streams/{name}/{digest}"
 
 
@@ -72,7 +75,15 @@ def versions_name(name: str) -> str:
 def run_latest_versions(stream: DataFrame, key: str, order: Sequence[str], payload: Sequence[str], root: str,
                         name: str, on_batch: Callable[[DataFrame, int], DataFrame] | None = None,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the latest-version resolution of ``stream`` by ``key``.
+    """Start the latest-version resolution of ``stream`` by ``key``; see ``run_versions``."""
+    latest = F.max(F.struct(*order, *payload)).alias("_v")
+    return run_versions(stream.groupBy(key).agg(latest), key, root, name, on_batch, available_now, processing_time)
+
+
+def run_versions(agg: DataFrame, key: str, root: str, name: str,
+                 on_batch: Callable[[DataFrame, int], DataFrame] | None = None,
+                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Publish a streaming aggregation by ``key``, whose results are the fields of the struct ``_v``, as versions.
 
     ``on_batch(changed, epoch)`` receives the changed keys' new latest rows
     before they are published and returns the rows to publish (for example
@@ -81,9 +92,6 @@ def run_latest_versions(stream: DataFrame, key: str, order: Sequence[str], paylo
     ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running on ``processing_time``.
     """
-    latest = F.max(F.struct(*order, *payload)).alias("_v")
-    agg = stream.groupBy(key).agg(latest)
-
     def each(batch: DataFrame, epoch: int) -> None:
         # the batch is read several times below; keep it instead of re-running the state update
         changed = batch.select(key, "_v.*").withColumn(EPOCH, F.lit(int(epoch)).cast("bigint")).persist()
