@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifebook.functions.columns import DEFAULT_STATUS, GENDERS, failed_rules, rated_premium, rule_risk_class
+from lifebook.functions.columns import DEFAULT_STATUS, GENDERS, failed_rules, passes_rules, rated_premium, rule_risk_class
 
 BOOK_COLUMNS = ("policy_id", "holder_name", "holder_age", "holder_gender", "is_smoker", "sum_assured",
                 "annual_premium", "risk_class", "status")
@@ -44,7 +44,7 @@ def latest_submissions(submissions: DataFrame) -> DataFrame:
 
 def rate_submissions(latest: DataFrame, *also: str) -> DataFrame:
     """Rate valid requests: rule class, rated premium, status Active; ``also`` names columns to keep besides."""
-    valid = latest.filter(F.size(failed_rules(submission_checks())) == 0)
+    valid = latest.filter(passes_rules(submission_checks()))
     smoker = F.col("is_smoker") == 1
     return valid.select(
         "policy_id", "submission_id", "holder_name", "holder_age", "holder_gender", smoker.alias("is_smoker"),
