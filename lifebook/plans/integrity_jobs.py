@@ -53,7 +53,7 @@ def default_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_sql_dump(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """SQL insert lines for the life table, valid book and valid claims, plus a
-    status update per claim; also written as one text output ``sql_dump``."""
+    status update per claim; also written as one compressed text output ``sql_dump``."""
     vb = materialize(book(spark, data_dir))
     lines = export_sql_lines(life_table(spark, data_dir), vb, materialize(claims(spark, data_dir, vb)))
     write_sql_dump(lines, target or f"{warehouse(spark)}/sql_dump")

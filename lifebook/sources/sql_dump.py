@@ -75,5 +75,9 @@ def export_sql_lines(life: DataFrame, book: DataFrame, claims: DataFrame) -> Dat
 
 
 def write_sql_dump(lines: DataFrame, path: str) -> None:
-    """Write the lines as one text output, blocks in order (a distributed sort)."""
-    lines.orderBy("block", "key").select("line").write.mode("overwrite").text(path)
+    """Write the lines as one text output, blocks in order (a distributed sort).
+
+    The lines repeat the statement and column names, so they are written as
+    gzip, about a sixth of the plain text; ``zcat part-*`` gives the script.
+    """
+    lines.orderBy("block", "key").select("line").write.mode("overwrite").text(path, compression="gzip")
