@@ -68,6 +68,12 @@ def replay(events: DataFrame) -> DataFrame:
             .select("policy_id", "version", F.col("at").alias("valid_from"), "valid_to", "state.*"))
 
 
+def untouched(book: DataFrame) -> DataFrame:
+    """The history of policies without any event: one period that holds their opening entry."""
+    ever = F.lit(None).cast("timestamp")
+    return book.select("policy_id", F.lit(1).alias("version"), ever.alias("valid_from"), ever.alias("valid_to"), *BOOK_COLUMNS[1:])
+
+
 def as_of(history: DataFrame, moment) -> DataFrame:
     """The book as it stood at ``moment`` (a timestamp), from its history."""
     at = F.lit(moment).cast("timestamp")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifebook.operators.book import rate_submissions
-from lifebook.operators.history import HISTORY_COLUMNS, book_events, replay
-from lifebook.plans.inputs import VALID_INPUTS_SQL, book, raw
-from lifebook.sources.loaders import well_formed_claims
+from lifebook.operators.history import HISTORY_COLUMNS, book_events, replay, untouched
+from lifebook.plans.inputs import VALID_INPUTS_SQL, raw
+from lifebook.sources.loaders import valid_book, well_formed_claims
 from lifebook.sources.storage import read_table, replace_table, warehouse
 
 
@@ -16,13 +16,18 @@ def book_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay submissions, claims and deletions over the valid book and write the ``book_history`` table.
 
     Every valid submission counts, not only the latest of its policy.  Read the
-    book of any moment from the table with ``operators.history.as_of``."""
+    book of any moment from the table with ``operators.history.as_of``.  Most
+    policies are named in no feed of events; only the others are replayed."""
+    policies = raw(spark, data_dir, "policies")
     submissions = raw(spark, data_dir, "policy_submissions").filter(F.col("policy_id").isNotNull())
-    events = book_events(book(spark, data_dir), rate_submissions(submissions, "submitted_at"),
-                         well_formed_claims(raw(spark, data_dir, "claims"), "received_at"),
-                         raw(spark, data_dir, "policy_deletions"))
+    claims, deletions = raw(spark, data_dir, "claims"), raw(spark, data_dir, "policy_deletions")
+    named = submissions.select("policy_id").union(claims.select("policy_id")).union(deletions.select("policy_id")).distinct()
+    named = named.hint("shuffle_hash")  # ids only: a hash of them spares a sort of all policies
+    events = book_events(valid_book(policies.join(named, "policy_id", "left_semi")),
+                         rate_submissions(submissions, "submitted_at"), well_formed_claims(claims, "received_at"), deletions)
+    quiet = untouched(valid_book(policies.join(named, "policy_id", "left_anti")))
     root = warehouse(spark)
-    replace_table(replay(events), root, "book_history")
+    replace_table(replay(events).unionByName(quiet), root, "book_history")
     return read_table(spark, root, "book_history").select(*HISTORY_COLUMNS)
 
 

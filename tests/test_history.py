@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from lifebook.operators.book import BOOK_COLUMNS
-from lifebook.operators.history import as_of, book_events, replay
+from lifebook.operators.history import as_of, book_events, replay, untouched
 
 
 def _day(n, hour=0):
@@ -57,3 +57,10 @@ def test_claims_count_only_for_policies_of_the_opening_book(spark):
     history = _history(spark, rated=[("N", 1, _day(1), 100)], claims=[("N", _day(2)), (None, _day(2))])
     assert _periods(history) == [("N", 1, _day(1), None, 100.0, "Active")]
     assert _history(spark).count() == 0
+
+
+def test_policy_without_events_keeps_its_opening_entry(spark):
+    history = _history(spark, book=[("P", 100, None), ("Q", 200, "Expired")])
+    alone = untouched(as_of(history, _day(1)))
+    assert alone.columns == history.columns and alone.dtypes == history.dtypes
+    assert _periods(alone) == _periods(history) == [("P", 1, None, None, 100.0, None), ("Q", 1, None, None, 200.0, "Expired")]
