@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from lifebook.llm.mixing import mixed_documents
 from lifebook.llm.near_duplicates import near_duplicates, row_key
 from lifebook.llm.credentials import mask_secrets
-from lifebook.llm.shared import saved
 from lifebook.llm.subwords import default_tokenizer, encoded
 from lifebook.llm.toxicity import fit_severity, labelled_sample, severity
+from lifebook.sources.storage import saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifebook.llm.shared import saved
+from lifebook.sources.storage import saved
 
 _EDGES = "a long, b long"
 

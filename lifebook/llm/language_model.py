@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifebook.llm.shared import output_batch, saved, text_bytes, text_slices
+from lifebook.llm.shared import output_batch, text_bytes, text_slices
 from lifebook.llm.words import word_hashes, word_spans
+from lifebook.sources.storage import saved
 
 HALF = 16                # subwords scored in a window, after as many of context
 WIDTH, EXPERTS = 8, 8    # of the model

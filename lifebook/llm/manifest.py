@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lifebook.llm.shared import saved
+from lifebook.sources.storage import saved
 
 FANOUT = 16
 

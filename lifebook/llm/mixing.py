@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifebook.llm.shared import saved
+from lifebook.sources.storage import saved
 
 WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in code-point order, repeating
 MOST_REPEATS = 3           # times that a document may be taken

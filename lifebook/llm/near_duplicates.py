@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifebook.llm.graph import components, local_roots
-from lifebook.llm.shared import output_batch, saved, text_bytes, text_slices
+from lifebook.llm.shared import output_batch, text_bytes, text_slices
 from lifebook.llm.words import mix, shingle_sets
+from lifebook.sources.storage import saved
 
 VALUES = 64       # MinHash values in a signature
 ORDERS = 16       # sorted orders

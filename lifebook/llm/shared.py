@@ -1,36 +1,16 @@
-"""Helpers shared by the corpus operators: saved intermediates and Arrow slices."""
+"""Helpers shared by the corpus operators: Arrow slices of texts."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from lifebook.sources.storage import checkpoint_dir
 
 # text handled at once inside a task; bounds the memory of the array steps
 SLICE_BYTES = 1 << 20
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path for an intermediate table in the session's shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared checkpoint folder and read it from there.
-
-    Unlike a cached table it survives lost executors, and unlike an RDD
-    checkpoint it is compressed and later reads take only the columns they use.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each slice holds about ``limit`` bytes of ``column``.

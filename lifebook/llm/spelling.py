@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifebook.llm.shared import output_batch, saved
+from lifebook.llm.shared import output_batch
+from lifebook.sources.storage import saved
 
 WINDOW = 2           # letters of a window; more for long words, which have at most WINDOWS of them
 WINDOWS = 8

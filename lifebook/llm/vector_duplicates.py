@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifebook.llm.graph import components, local_roots
-from lifebook.llm.shared import saved
 from lifebook.llm.vectors import matrix, sample, usable
+from lifebook.sources.storage import saved
 
 TREES = 4
 LEAF = 2_000            # vectors that a leaf should hold

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from lifebook.llm.shared import saved
 from lifebook.llm.vectors import matrix, sample, usable
+from lifebook.sources.storage import saved
 
 BITS = 64
 SAMPLE = 10_000         # vectors that the codes are learned from, at most about

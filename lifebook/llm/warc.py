@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
-from lifebook.llm.shared import output_batch, saved, scratch_path
+from lifebook.llm.shared import output_batch
 from lifebook.operators.joins import small_side
+from lifebook.sources.storage import saved, scratch_path
 
 FILE_BYTES = 256 << 20      # an archive is closed once it has grown beyond this
 LEAST_REVISIT = 100         # bytes of a payload from which an equal one is not stored again

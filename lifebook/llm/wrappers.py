@@ -27,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifebook.llm.shared import output_batch, saved, text_slices
+from lifebook.llm.shared import output_batch, text_slices
 from lifebook.operators.joins import small_side
+from lifebook.sources.storage import saved
 
 HOSTS = 2_000            # wrappers that a task holds before it hands them on
 SEQUENCE = 12            # parts of a container that are told apart by place; longer ones are a repeated group

@@ -16,7 +16,7 @@ from lifebook.sources.storage import materialize, read_table, replace_table, war
 def load_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw book, write the valid book as the ``policies`` table and
     the rejected rows (with their failed rules) as ``policies_quarantine``."""
-    result = loaders.load_policies(raw(spark, data_dir, "policies"))
+    result = loaders.load_policies(raw(spark, data_dir, "policies")).once("policies")
     root = warehouse(spark)
     replace_table(result.valid, root, "policies")
     replace_table(result.rejected, root, "policies_quarantine")

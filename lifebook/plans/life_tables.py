@@ -17,7 +17,7 @@ def load_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw mortality table, write the clean cells as the
     ``mortality_life_table`` table and the rejected rows (with the rules they
     fail) as ``mortality_life_table_quarantine``; return the clean table."""
-    result = loaders.load_life_table(raw(spark, data_dir, "mortality_life_table"))
+    result = loaders.load_life_table(raw(spark, data_dir, "mortality_life_table")).once("life_table")
     root = warehouse(spark)
     replace_table(result.valid, root, "mortality_life_table")
     replace_table(result.rejected, root, "mortality_life_table_quarantine")

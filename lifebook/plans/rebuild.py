@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lifebook.plans.inputs import VALID_INPUTS_SQL, raw
 from lifebook.plans.term_jobs import VALID_TERMS_SQL
 from lifebook.sources import loaders
-from lifebook.sources.storage import materialize, replace_together, warehouse
+from lifebook.sources.storage import replace_together, warehouse
 
 TABLES = "rebuilt"
 
@@ -21,20 +21,18 @@ def rebuild_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     and rejected rows are counted as they are written.
     """
     feeds = {name: raw(spark, data_dir, name) for name in ("mortality_life_table", "policies", "claims", "policy_terms")}
-    policies = loaders.load_policies(feeds["policies"])
-    valid_book = materialize(policies.valid)
-    loads = {"mortality_life_table": loaders.load_life_table(feeds["mortality_life_table"]),
-             "policies": loaders.LoadResult(valid_book, policies.rejected),
-             "claims": loaders.load_claims(feeds["claims"], valid_book),
-             "policy_terms": loaders.load_terms(feeds["policy_terms"], valid_book)}
+    policies = loaders.load_policies(feeds["policies"]).once("policies")
+    loads = {"mortality_life_table": loaders.load_life_table(feeds["mortality_life_table"]).once("life_table"),
+             "policies": policies,
+             "claims": loaders.load_claims(feeds["claims"], policies.valid).once("claims"),
+             "policy_terms": loaders.load_terms(feeds["policy_terms"], policies.valid).once("terms")}
     tables = {name: load.valid for name, load in loads.items()}
     quarantines = {f"{name}_quarantine": load.rejected for name, load in loads.items()}
     written = replace_together(tables | quarantines, warehouse(spark), TABLES)
     rows = []
     for name, feed in feeds.items():
         read, loaded, rejected = feed.count(), written[name], written[f"{name}_quarantine"]
-        versioned = name in ("claims", "policy_terms")
-        different = feed.distinct().count() if versioned else loaded + rejected
+        different = loads[name].different_rows()
         rows.append((name, read, read - different, different - loaded - rejected, rejected, loaded))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, repeated_rows bigint, superseded_rows bigint, "
                                        "rejected_rows bigint, loaded_rows bigint")
