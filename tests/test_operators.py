@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lifebook.functions import columns as C
+from lifebook.operators import claims as K
 from lifebook.operators import experience as E
 from lifebook.operators import mortality as M
 from lifebook.plans import reports as R
@@ -225,3 +226,18 @@ def test_reports_broadcast_the_life_table_and_run_no_python(spark, sf001, job):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
+
+
+def test_cascade_delete_marks_book_and_claims_once(spark, capsys):
+    requests = spark.createDataFrame([(1, "A"), (2, "A"), (3, None), (4, "X")], "request_id long, policy_id string")
+    book = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "policy_id string, holder_age int")
+    claims = spark.createDataFrame([("1", "A"), ("2", "A"), ("3", "B"), ("4", "X")], "claim_id string, policy_id string")
+    removed, book_after, claims_after, unmatched = K.cascade_delete(requests, book, claims)
+    capsys.readouterr()
+    book_after.explain()
+    claims_after.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert [tuple(r) for r in removed.collect()] == [("A", 2)]
+    assert sorted(r.policy_id for r in book_after.collect()) == ["B", "C"]
+    assert [r.claim_id for r in claims_after.collect()] == ["3"]
+    assert sorted(r.request_id for r in unmatched.collect()) == [3, 4]
