@@ -6,12 +6,14 @@ Long texts are cut into overlapping windows: the first half of a window is
 context, the second half is scored, so each subword is scored once.  A word's
 chance is that of its subwords and of a new word beginning after them, given
 that one begins here, so the chances of all words add up to 1 at most.  It is
-mixed with the word's share in the whole corpus.
+mixed with the word's share in the whole corpus.  Texts are encoded once and kept
+as subword ids, from which the model learns and scores.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,8 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lifebook.llm.shared import output_batch, text_bytes, text_slices
+from lifebook.llm.subwords import byte_letters
 from lifebook.llm.words import word_hashes, word_spans
 from lifebook.sources.storage import saved
 
@@ -33,11 +37,15 @@ STEPS, BATCH = 500, 64
 REFINING_BATCH = 1024    # windows in a step over all texts
 FIRST_WEIGHT = 1_000     # subwords that an expert's distribution before counting stands for
 PARTS = 64               # that the weights are cut into to be averaged
+SLICE_IDS = 400_000      # subwords handled at once inside a task
 COMMON_WORDS = 1 << 18   # most frequent words whose counts every task holds; the others are joined
 KNOWN_WORDS = 150_000    # words whose subwords a worker remembers
+TOGETHER = 50            # words that the tokenizer gets as one text
 WORD_SHARE = 0.2         # weight of the corpus counts in a word's chance
 
 _SCALE = np.float32(WIDTH ** 0.5)
+_SAFE = 60  # exponents up to this size neither overflow nor vanish in single precision
+_OTHER_SPACE = re.compile(r"[^\S ]")
 
 _PARTS_SCHEMA = pa.schema([("part", pa.int32()), ("n", pa.float64()), ("total", pa.list_(pa.float64()))])
 
@@ -57,8 +65,17 @@ class LanguageModel:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+    x = np.exp(x if -_SAFE < x.min() and x.max() < _SAFE else x - x.max(axis=-1, keepdims=True))
+    x /= (x @ np.ones(x.shape[-1], x.dtype))[..., None]
+    return x
+
+
+def _looks(score: np.ndarray) -> np.ndarray:
+    """Exponentials of masked scores, in place.  The last places of a window each see themselves, so that score is never masked."""
+    own = score[:, np.arange(score.shape[1]), np.arange(score.shape[2] - score.shape[1], score.shape[2])]
+    if own.min() < -_SAFE or score.max() > _SAFE:
+        score -= score.max(axis=-1, keepdims=True)
+    return np.exp(score, out=score)
 
 
 def _masked(bias: np.ndarray, queries: int, keys: int) -> np.ndarray:
@@ -100,43 +117,54 @@ def _step(w: dict, moments: dict, stream: np.ndarray, at: np.ndarray, step: int,
     at = at[:, None] + np.arange(span + 1)
     seen, wanted = stream[at[:, :-1]], stream[at[:, 1:]]
     distance = np.maximum(np.arange(span)[:, None] - np.arange(span), 0)
-    x = w["embed"][seen]
-    q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-    look = _softmax(q @ k.transpose(0, 2, 1) / _SCALE + _masked(w["bias"], span, span))
+    x = w["embed"].take(seen, axis=0)
+    # products stay one per window: larger ones would start threads that compete with other tasks
+    q, k, v = x @ (w["q"] / _SCALE), x @ w["k"], x @ w["v"]
+    look = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
+    look += _masked(w["bias"], span, span)
+    _looks(look)
+    look /= (look @ np.ones(span, np.float32))[..., None]
     h = x + look @ v
     gates, fixed = _softmax(h @ w["gate"]), experts is not None
     experts = experts if fixed else _softmax(w["logits"])
-    parts = gates * experts.T[wanted]
-    owed = parts / np.maximum(parts.sum(axis=-1, keepdims=True), 1e-30)  # each expert's part in the outcome
+    owed = gates * np.ascontiguousarray(experts.T).take(wanted, axis=0)
+    owed /= np.maximum(owed @ np.ones(EXPERTS, owed.dtype), 1e-30)[..., None]  # each expert's part in the outcome
     n = wanted.size
     flat = owed.reshape(n, EXPERTS)
     counts = np.stack([np.bincount(wanted.ravel(), flat[:, e], size) for e in range(EXPERTS)])
     g = {} if fixed else {"logits": (owed.sum(axis=(0, 1))[:, None] * experts - counts) / n}
     d_gate = (gates - owed) / n
-    g["gate"] = np.tensordot(h, d_gate, ((0, 1), (0, 1)))
+    g["gate"] = (h.transpose(0, 2, 1) @ d_gate).sum(axis=0)
     d_h = d_gate @ w["gate"].T
-    d_v, d_look = look.transpose(0, 2, 1) @ d_h, d_h @ v.transpose(0, 2, 1)
-    d_score = look * (d_look - (d_look * look).sum(axis=-1, keepdims=True))
+    d_v, d_look = look.transpose(0, 2, 1) @ d_h, d_h @ np.ascontiguousarray(v.transpose(0, 2, 1))
+    # what a place adds up to over all it sees is its gradient times what it took from there
+    d_look -= np.einsum("bqw,bqw->bq", d_h, h - x)[..., None]
+    d_score = np.multiply(d_look, look, out=d_look)
     g["bias"] = np.bincount(distance.ravel(), d_score.sum(axis=0).ravel(), span)
-    d_q, d_k = d_score @ k / _SCALE, d_score.transpose(0, 2, 1) @ q / _SCALE
-    for name, d in (("q", d_q), ("k", d_k), ("v", d_v)):
-        g[name] = np.tensordot(x, d, ((0, 1), (0, 1)))
-    d_x = (d_h + d_q @ w["q"].T + d_k @ w["k"].T + d_v @ w["v"].T).reshape(n, WIDTH)
-    g["embed"] = np.stack([np.bincount(seen.ravel(), d_x[:, c], size) for c in range(WIDTH)], axis=1)
+    d_x = d_h
+    for name, d in (("q", d_score @ k / _SCALE), ("k", d_score.transpose(0, 2, 1) @ q), ("v", d_v)):
+        g[name] = (x.transpose(0, 2, 1) @ d).sum(axis=0)
+        d_x = d_x + d @ w[name].T
+    cells = WIDTH * seen.reshape(n, 1) + np.arange(WIDTH)
+    g["embed"] = np.bincount(cells.ravel(), d_x.ravel(), size * WIDTH).reshape(size, WIDTH)
     for name in g:
-        x, (first, second) = w[name], moments[name]
-        first += 0.1 * (g[name] - first)
-        second += 0.01 * (g[name] ** 2 - second)
-        x -= (rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+        slope, (first, second) = g[name].astype(np.float32), moments[name]
+        first += np.float32(0.1) * (slope - first)
+        second += np.float32(0.01) * (slope * slope - second)
+        size_of = np.sqrt(second * np.float32(1 / (1 - 0.99 ** step)))
+        size_of += np.float32(1e-8)
+        w[name] -= np.float32(rate / (1 - 0.9 ** step)) * first / size_of
     return counts
 
 
 def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> LanguageModel:
-    """Train on every window of the texts once: each task from the same weights, which are then averaged by subwords read.
+    """Train on every window of the texts (``text``, or ``ids`` if already encoded) once: each task from the same weights, which are then averaged by subwords read.
 
     The experts' distributions are not averaged but counted: how often each one
     accounts for a subword, over all texts.
     """
+    if "ids" not in learned.columns:
+        learned = encoded(learned.select("text"), tokenizer)
     names, span = [k for k in w if k != "logits"], 2 * HALF
     start = _softmax(w["logits"])
     schema = "part int, n double, total array<double>"
@@ -146,22 +174,19 @@ def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> Lan
         own = {k: w[k].copy() for k in names}
         moments = {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in own.items()}
         seen, step, stream = np.zeros(coder.size), 0, np.array([coder.end])
-        counts = np.zeros_like(start, np.float64)
+        counts = FIRST_WEIGHT * start.astype(np.float64)  # what is counted soon outweighs the first guess
 
         def learn(begins: np.ndarray, step: int) -> int:
             begins = random.permutation(begins)
             for a in range(0, len(begins), REFINING_BATCH):
                 step += 1
-                # what was counted so far soon outweighs the first guess
-                experts = (counts + FIRST_WEIGHT * start) / (counts.sum(axis=1, keepdims=True) + FIRST_WEIGHT)
+                experts = counts / counts.sum(axis=1, keepdims=True)
                 counts[:] += _step(own, moments, stream, begins[a: a + REFINING_BATCH], step, 0.01 / np.sqrt(step), experts.astype(np.float32))
             return step
 
-        for batch in text_slices(batches, "text"):
-            data, offsets = text_bytes(batch.column("text"))
-            starts, ends, rows = word_spans(data, offsets)
-            ids, sizes = coder.encode(data, starts, ends, word_hashes(data, starts, ends))
-            closed = np.insert(ids.astype(np.int64), np.concatenate(([0], np.cumsum(sizes)))[rows[1:]], coder.end)
+        for batch in text_slices(batches, "ids", SLICE_IDS * coder.kind.itemsize):
+            ids, bounds = coder.stored(batch.column("ids"))
+            closed = np.insert(ids, bounds[1:], coder.end)
             seen += np.bincount(closed, minlength=coder.size)
             stream = np.concatenate([stream, closed])
             whole = (len(stream) - 1) // span // REFINING_BATCH * REFINING_BATCH  # windows of full steps; the rest waits
@@ -174,6 +199,7 @@ def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> Lan
                 stream = np.resize(stream, span + 1)
             learn(np.minimum(span * np.arange(-(-(len(stream) - 1) // span)), len(stream) - span - 1), step)
         n = seen.sum()
+        counts -= FIRST_WEIGHT * start
         flat = np.concatenate([*[own[k].ravel() * n for k in names], counts.ravel(), seen])
         for part, values in enumerate(np.array_split(flat, PARTS)):
             yield pa.RecordBatch.from_pylist([{"part": part, "n": n, "total": values}], _PARTS_SCHEMA)
@@ -188,7 +214,7 @@ def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> Lan
         for part, (n, total) in sums.items():
             yield pa.RecordBatch.from_pylist([{"part": part, "n": n, "total": total}], _PARTS_SCHEMA)
 
-    parts = learned.select("text").mapInArrow(train, schema).repartition("part").mapInArrow(add, schema).toArrow().sort_by("part")
+    parts = learned.select("ids").mapInArrow(train, schema).repartition("part").mapInArrow(add, schema).toArrow().sort_by("part")
     size = len(w["embed"])
     share, experts = np.full(size, 1 / size), start
     if parts.num_rows:
@@ -222,16 +248,16 @@ def score_subwords(model: LanguageModel, ids: np.ndarray, offsets: np.ndarray, e
         seen = np.where((place >= 0) & (place < size), ids[np.clip(base + place, 0, len(ids) - 1)], end)
         scored = start + np.arange(HALF)
         good = scored < size
-        score = model.query[seen[:, HALF:]] @ model.key[seen].transpose(0, 2, 1) + mask
-        score[np.broadcast_to((place < -1)[:, None, :], score.shape)] = -1e9  # before the text begins
-        score -= score.max(axis=-1, keepdims=True)
-        np.exp(score, out=score)
-        h = score @ model.value[seen]
-        h /= score.sum(axis=-1, keepdims=True)
-        h += model.own[seen[:, HALF:]]
+        score = model.query.take(seen[:, HALF:], axis=0) @ np.ascontiguousarray(model.key.take(seen, axis=0).transpose(0, 2, 1))
+        score += mask
+        score[start[:, 0] == 0, :, :HALF] = -1e9  # before the text begins
+        _looks(score)
+        h = score @ model.value.take(seen, axis=0)
+        h /= (score @ np.ones(2 * HALF, np.float32))[..., None]
+        h += model.own.take(seen[:, HALF:], axis=0)
         gates = _softmax(h @ model.gate)
         wanted = ids[np.minimum(base + scored, len(ids) - 1)]
-        chance = np.einsum("whe,whe->wh", gates, model.chances[wanted])
+        chance = np.einsum("whe,whe->wh", gates, model.chances.take(wanted, axis=0))
         at = (base + scored)[good]
         out[at], begins[at] = np.log(chance[good]), np.log((gates @ model.begin)[good])
     return out, begins
@@ -251,27 +277,77 @@ class _Subwords:
         # subwords that open a word (they carry the blank before it), and the end
         self.begins_word = np.zeros(self.size, bool)
         self.begins_word[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith("Ġ")] + [self.end]] = True
+        self.kind = np.dtype(np.uint16 if self.size <= 1 << 16 else np.uint32)  # of stored ids
+        # the bytes that each subword stands for, end to end
+        byte = {letter: b for b, letter in byte_letters().items()}
+        spelled = [b""] * self.size
+        for token, i in self.tokenizer.get_vocab().items():
+            spelled[i] = bytes(byte[c] for c in token if c in byte)
+        self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
+        self.lengths = np.fromiter(map(len, spelled), np.int64, self.size)
+        self.places = np.cumsum(self.lengths) - self.lengths
         self.hashes, self.begins, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.again = np.zeros(0, bool)  # whether a word was met in a later slice too
+
+    def _encoded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words, each after a blank, end to end, and how many each has.
+
+        The tokenizer cuts at blanks, so many words go in as one text; only other
+        white space in a word could reach over the cut, and such words go in alone.
+        """
+        texts = []
+        for a in range(0, len(words), TOGETHER):
+            group = words[a: a + TOGETHER]
+            text = b" ".join([b"", *group]).decode("utf-8", "replace")
+            texts += [" " + w.decode("utf-8", "replace") for w in group] if _OTHER_SPACE.search(text) else [text]
+        ids = np.concatenate([np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        return ids, np.diff(np.flatnonzero(self.begins_word[ids]), append=len(ids))
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words end to end, and how many each word has.  A word is encoded after a blank, A-Z in lower case."""
+        """Ids of all words end to end, and how many each has.  A word is encoded after a blank, A-Z in lower case."""
         own, example, place = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > KNOWN_WORDS:
-            self.hashes, self.begins, self.sizes, self.ids = self.hashes[:0], self.begins[:0], self.sizes[:0], self.ids[:0]
-        new = np.flatnonzero(~np.isin(own, self.hashes, assume_unique=True))
-        if len(new):
-            words = [" " + data[a:b].tobytes().lower().decode("utf-8", "replace") for a, b in zip(starts[example[new]], ends[example[new]])]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            hashes = np.concatenate([self.hashes, own[new]])
+            self._forget()
+        fresh = ~np.isin(own, self.hashes, assume_unique=True)
+        if fresh.any():
+            text = data.tobytes().lower()
+            ids, sizes = self._encoded([text[a:b] for a, b in zip(starts[example[fresh]].tolist(), ends[example[fresh]].tolist())])
+            hashes = np.concatenate([self.hashes, own[fresh]])
             order = np.argsort(hashes)
             self.hashes = hashes[order]
             self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])[order]
             self.sizes = np.concatenate([self.sizes, sizes])[order]
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int32, sizes.sum())])
-        known = np.searchsorted(self.hashes, own)[place]
-        sizes, begins = self.sizes[known], self.begins[known]
-        return self.ids[np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)], sizes
+            self.again = np.concatenate([self.again, np.zeros(len(sizes), bool)])[order]
+            self.ids = np.concatenate([self.ids, ids])
+        known = np.searchsorted(self.hashes, own)
+        self.again[known[~fresh]] = True
+        sizes = self.sizes[known[place]]
+        return self.ids[_ranges(self.begins[known[place]], sizes)], sizes
+
+    def stored(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Subword ids of texts, end to end, and where each text begins (with a closing total)."""
+        data, offsets = text_bytes(column)
+        return data.view(self.kind).astype(np.int64), offsets // self.kind.itemsize
+
+    def words(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of each word, A-Z in lower case, and where its subwords begin."""
+        first = np.flatnonzero(self.begins_word[ids])
+        lengths = self.lengths[ids]
+        data = self.spelled[_ranges(self.places[ids], lengths)]
+        bounds = np.concatenate(([0], np.cumsum(lengths)))[np.append(first, len(ids))]
+        return word_hashes(data, bounds[:-1] + 1, bounds[1:]), first  # without the blank before it
+
+    def _forget(self) -> None:
+        """Keep only words that were met again since the last time; none if they are too many."""
+        keep = self.again if 2 * self.again.sum() < KNOWN_WORDS else np.zeros(len(self.again), bool)
+        self.hashes, sizes = self.hashes[keep], self.sizes[keep]
+        self.ids = self.ids[_ranges(self.begins[keep], sizes)]
+        self.begins, self.sizes, self.again = np.cumsum(sizes) - sizes, sizes, np.zeros(len(sizes), bool)
+
+
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places from each begin on, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
 
 
 @lru_cache(maxsize=1)
@@ -279,6 +355,24 @@ def _subwords(path: str) -> _Subwords:
     return _Subwords(path)
 
 
+def encoded(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """``texts`` with ``ids`` in place of ``text``: the subword ids of its words, in as many bytes as an id needs."""
+    others = [c for c in texts.columns if c != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _subwords(tokenizer)
+        for batch in text_slices(batches, "text"):
+            data, offsets = text_bytes(batch.column("text"))
+            starts, ends, rows = word_spans(data, offsets)
+            ids, sizes = coder.encode(data, starts, ends, word_hashes(data, starts, ends))
+            bounds = np.concatenate(([0], np.cumsum(sizes)))[rows] * coder.kind.itemsize
+            buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids.astype(coder.kind))]
+            yield output_batch({c: (batch.column(c), None) for c in others}
+                               | {"ids": (pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers), None)})
+
+    return texts.mapInArrow(run, StructType([*texts.select(*others).schema, StructField("ids", BinaryType())]))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
@@ -293,11 +387,10 @@ def _score(path: str, model: LanguageModel, words: np.ndarray, counts: np.ndarra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _subwords(path)
-        for batch in text_slices(batches, "text", 1 << 20):
-            data, offsets = text_bytes(batch.column("text"))
-            starts, ends, rows = word_spans(data, offsets)
-            hashes = word_hashes(data, starts, ends)
-            ids, sizes = coder.encode(data, starts, ends, hashes)
+        for batch in text_slices(batches, "ids", SLICE_IDS * coder.kind.itemsize):
+            ids, of_text = coder.stored(batch.column("ids"))
+            hashes, first = coder.words(ids)
+            sizes, rows = np.diff(first, append=len(ids)), np.searchsorted(first, of_text)
             # every text is closed by an end of its own
             n, row = len(rows) - 1, np.repeat(np.arange(len(rows) - 1), np.diff(rows))
             bounds = np.concatenate(([0], np.cumsum(sizes)))
@@ -348,6 +441,7 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     learned = docs.filter(training)
+    spelled = saved(encoded(docs.withColumn("learned", F.coalesce(training, F.lit(False))), tokenizer), "subwords")
     counts = saved(learned.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     texts = learned.count()
     kinds, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -365,9 +459,9 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
     starts, ends, rows = word_spans(data, offsets)
     ids, sizes = coder.encode(data, starts, ends, word_hashes(data, starts, ends))
     first = fit_model(np.split(ids, np.concatenate(([0], np.cumsum(sizes)))[rows[1:-1]]), coder.size, coder.end)
-    model = refined(learned, tokenizer, first)
+    model = refined(spelled.filter("learned"), tokenizer, first)
 
-    first = saved(docs.mapInArrow(_score(tokenizer, model, words, n, total, int(kinds), texts),
+    first = saved(spelled.select("doc_id", "ids").mapInArrow(_score(tokenizer, model, words, n, total, int(kinds), texts),
                                   "doc_id long, n_tokens long, known long, base double, score double, words array<long>, chances array<float>")
                   .withColumn("row", F.monotonically_increasing_id()), "scores")  # fixed once written
     rest = first.select("row", F.explode(F.arrays_zip("words", "chances")).alias("w")).select("row", "w.words", "w.chances")

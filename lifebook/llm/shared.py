@@ -32,13 +32,13 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and its row offsets (a null is an empty text)."""
+    """The bytes of a string (UTF-8) or binary column and its row offsets (a null is an empty text)."""
     if column.null_count:
         column = column.fill_null("")
     if pa.types.is_large_string(column.type):
         kind = np.int64
     else:
-        column, kind = column.cast(pa.string()), np.int32
+        column, kind = column if pa.types.is_binary(column.type) else column.cast(pa.string()), np.int32
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, dtype=kind)[column.offset: column.offset + len(column) + 1].astype(np.int64)
     if data is None or offsets[0] == offsets[-1]:

@@ -41,7 +41,7 @@ _BLANKS = re.compile(f"[{_SPACE}]+")
 _CONTROLS = re.compile("[\x1c-\x1f]")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in the vocabulary: itself, or the next free one from 256."""
     plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
     rest = [b for b in range(256) if b not in set(plain)]
@@ -63,7 +63,7 @@ class WordTokenizer:
         split = next(x for x in spec["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")["pattern"]["Regex"]
         self.pieces = regex.compile(split.replace(r"\s", _SPACE))
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.letters = str.maketrans({chr(b): c for b, c in _byte_letters().items()})
+        self.letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
         # letters of the longest token that begins with given letters (shorter tokens are always tried)
         self.reach: dict[str, int] = {}
         for token in self.vocab:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lifebook.llm import language_model as L
+from lifebook.llm.shared import text_bytes
+from lifebook.llm.words import word_hashes, word_spans
 
 
 def test_chances_of_all_words_add_up_to_one():
@@ -28,3 +32,21 @@ def test_chances_of_all_words_add_up_to_one():
         total += (so_far * np.exp(begin[:, -1])).sum()
         unfinished = (so_far * (1 - np.exp(begin[:, -1]))).sum()
     assert total < 1 and total + unfinished == pytest.approx(1, abs=1e-4)
+
+
+def test_words_encoded_together_are_as_encoded_alone(monkeypatch):
+    monkeypatch.setattr(L, "KNOWN_WORDS", 4)
+    coder = L._Subwords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # made up for the test: other white space inside words, a special token's text and marks
+    for text in ("House it's x   y <|endoftext|>", "house a b", "house 12ab ÀÉ", "house --- 日本"):
+        data, offsets = text_bytes(pa.array([text]))
+        starts, ends, _ = word_spans(data, offsets)
+        hashes = word_hashes(data, starts, ends)
+        ids, sizes = coder.encode(data, starts, ends, hashes)
+        alone = [coder.tokenizer.encode(" " + w.lower() if w.isascii() else " " + w, add_special_tokens=False).ids for w in text.split(" ")]
+        assert ids.tolist() == [i for own in alone for i in own] and sizes.tolist() == [len(own) for own in alone]
+        again, first = coder.words(ids.astype(np.int64))
+        assert again.tolist() == hashes.tolist() and np.diff(first, append=len(ids)).tolist() == sizes.tolist()
+    # a word met again outlasts those met once
+    coder._forget()
+    assert coder.hashes.tolist() == [hashes[0]]
