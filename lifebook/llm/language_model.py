@@ -26,7 +26,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lifebook.llm.shared import output_batch, text_bytes, text_slices
 from lifebook.llm.subwords import byte_letters
-from lifebook.llm.words import word_hashes, word_spans
+from lifebook.llm.words import joined_hashes, word_hashes, word_spans, word_sums
 from lifebook.sources.storage import saved
 
 HALF = 16                # subwords scored in a window, after as many of context
@@ -35,11 +35,13 @@ TRAINING_TEXTS = 400     # texts that the first weights are fitted on, at most a
 TRAINING_LETTERS = 2_000  # taken of each
 STEPS, BATCH = 500, 64
 REFINING_BATCH = 1024    # windows in a step over all texts
+BLOCK = 32               # windows whose arrays are made at once, so that they stay in a processor's cache
 FIRST_WEIGHT = 1_000     # subwords that an expert's distribution before counting stands for
 PARTS = 64               # that the weights are cut into to be averaged
 SLICE_IDS = 400_000      # subwords handled at once inside a task
 COMMON_WORDS = 1 << 18   # most frequent words whose counts every task holds; the others are joined
-KNOWN_WORDS = 150_000    # words whose subwords a worker remembers
+COUNTED_BYTES = 8 << 20  # of text whose words are counted at once: the more, the fewer counts to add up
+KNOWN_WORDS = 1_000_000  # words whose subwords a worker remembers, in about 40 MB
 TOGETHER = 50            # words that the tokenizer gets as one text
 WORD_SHARE = 0.2         # weight of the corpus counts in a word's chance
 
@@ -64,23 +66,23 @@ class LanguageModel:
     begin: np.ndarray  # each expert's chance that a new word or the end comes next
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x if -_SAFE < x.min() and x.max() < _SAFE else x - x.max(axis=-1, keepdims=True))
-    x /= (x @ np.ones(x.shape[-1], x.dtype))[..., None]
+def _softmax(x: np.ndarray, axis: int = -1) -> np.ndarray:
+    x = np.exp(x if -_SAFE < x.min() and x.max() < _SAFE else x - x.max(axis=axis, keepdims=True))
+    x /= x.sum(axis=axis, keepdims=True)
     return x
 
 
 def _looks(score: np.ndarray) -> np.ndarray:
-    """Exponentials of masked scores, in place.  The last places of a window each see themselves, so that score is never masked."""
-    own = score[:, np.arange(score.shape[1]), np.arange(score.shape[2] - score.shape[1], score.shape[2])]
+    """Exponentials of masked scores (windows x seen places x last places), in place.  The last places each see themselves, so that score is never masked."""
+    own = score[:, score.shape[1] - score.shape[2]:].diagonal(axis1=1, axis2=2)
     if own.min() < -_SAFE or score.max() > _SAFE:
-        score -= score.max(axis=-1, keepdims=True)
+        score -= score.max(axis=1, keepdims=True)
     return np.exp(score, out=score)
 
 
 def _masked(bias: np.ndarray, queries: int, keys: int) -> np.ndarray:
-    """Bias by distance for the last ``queries`` of ``keys`` places; what comes later is out of sight."""
-    apart = np.arange(keys - queries, keys)[:, None] - np.arange(keys)
+    """Bias by distance from each of ``keys`` places to the last ``queries`` of them; what comes later is out of sight."""
+    apart = np.arange(keys - queries, keys) - np.arange(keys)[:, None]
     return np.where(apart >= 0, bias[np.maximum(apart, 0)], np.float32(-1e9)).astype(np.float32)
 
 
@@ -101,60 +103,109 @@ def fit_model(texts: list[np.ndarray], size: int, end: int, steps: int = STEPS)
          "logits": (share + normal(EXPERTS, size, scale=0.5)).astype(np.float32)}
     moments = {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in w.items()}
     for step in range(1, steps + 1):
-        at = random.integers(0, len(stream) - span, BATCH)
-        _step(w, moments, stream, at, step, 0.03 * min(1.0, 2 * (1 - step / (steps + 1))))
+        at, experts = random.integers(0, len(stream) - span, BATCH), _softmax(w["logits"])
+        g, used, owed = _gradients(w, stream, at, experts.T, np.ones(EXPERTS))
+        counts = np.zeros(experts.shape)
+        counts[:, used] = owed.T
+        g["logits"] = (owed.sum(axis=0)[:, None] * experts - counts) / (BATCH * span)
+        _descend(w, moments, g, step, 0.03 * min(1.0, 2 * (1 - step / (steps + 1))))
     return w
 
 
-def _step(w: dict, moments: dict, stream: np.ndarray, at: np.ndarray, step: int, rate: float,
-          experts: np.ndarray | None = None) -> np.ndarray:
-    """One gradient step (Adam) on the windows of ``stream`` that begin at ``at``.
+def _gradients(w: dict, stream: np.ndarray, at: np.ndarray, counts: np.ndarray,
+               totals: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Gradients of the weights on the windows of ``stream`` that begin at ``at``.
 
-    Returns how often each expert accounts for each subword there.  With given
-    ``experts`` their own logits are left alone.
+    An expert's distribution is its column of ``counts`` (ids x experts) over its
+    total.  Returns also the subwords that occur there, ascending, and how often
+    each expert accounts for each of them.
     """
     span, size = 2 * HALF, len(w["embed"])
-    at = at[:, None] + np.arange(span + 1)
-    seen, wanted = stream[at[:, :-1]], stream[at[:, 1:]]
-    distance = np.maximum(np.arange(span)[:, None] - np.arange(span), 0)
-    x = w["embed"].take(seen, axis=0)
-    # products stay one per window: larger ones would start threads that compete with other tasks
-    q, k, v = x @ (w["q"] / _SCALE), x @ w["k"], x @ w["v"]
-    look = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
-    look += _masked(w["bias"], span, span)
-    _looks(look)
-    look /= (look @ np.ones(span, np.float32))[..., None]
-    h = x + look @ v
-    gates, fixed = _softmax(h @ w["gate"]), experts is not None
-    experts = experts if fixed else _softmax(w["logits"])
-    owed = gates * np.ascontiguousarray(experts.T).take(wanted, axis=0)
-    owed /= np.maximum(owed @ np.ones(EXPERTS, owed.dtype), 1e-30)[..., None]  # each expert's part in the outcome
-    n = wanted.size
-    flat = owed.reshape(n, EXPERTS)
-    counts = np.stack([np.bincount(wanted.ravel(), flat[:, e], size) for e in range(EXPERTS)])
-    g = {} if fixed else {"logits": (owed.sum(axis=(0, 1))[:, None] * experts - counts) / n}
-    d_gate = (gates - owed) / n
-    g["gate"] = (h.transpose(0, 2, 1) @ d_gate).sum(axis=0)
-    d_h = d_gate @ w["gate"].T
-    d_v, d_look = look.transpose(0, 2, 1) @ d_h, d_h @ np.ascontiguousarray(v.transpose(0, 2, 1))
-    # what a place adds up to over all it sees is its gradient times what it took from there
-    d_look -= np.einsum("bqw,bqw->bq", d_h, h - x)[..., None]
-    d_score = np.multiply(d_look, look, out=d_look)
-    g["bias"] = np.bincount(distance.ravel(), d_score.sum(axis=0).ravel(), span)
-    d_x = d_h
-    for name, d in (("q", d_score @ k / _SCALE), ("k", d_score.transpose(0, 2, 1) @ q), ("v", d_v)):
-        g[name] = (x.transpose(0, 2, 1) @ d).sum(axis=0)
-        d_x = d_x + d @ w[name].T
-    cells = WIDTH * seen.reshape(n, 1) + np.arange(WIDTH)
-    g["embed"] = np.bincount(cells.ravel(), d_x.ravel(), size * WIDTH).reshape(size, WIDTH)
+    ids = stream[at[:, None] + np.arange(span + 1)]
+    occurs = np.zeros(size, bool)
+    occurs[ids] = True
+    used, number = np.flatnonzero(occurs), np.cumsum(occurs) - 1
+    ids = number[ids]
+    seen, wanted = ids[:, :-1].ravel(), ids[:, 1:].ravel()
+    embed, experts = w["embed"][used], (counts[used] / totals).astype(np.float32)
+    n, mask = len(seen), _masked(w["bias"], span, span)
+    # arrays have a line for each dimension or expert and a column for each place: long lines are quick to work on
+    into = np.concatenate([w["q"] / _SCALE, w["k"], w["v"]], axis=1).T.copy()
+    back = np.concatenate([w["q"], w["k"], w["v"]], axis=1)
+    d_into, d_gates, by_place = np.zeros_like(into), np.zeros((EXPERTS, WIDTH), np.float32), np.zeros((span, span), np.float32)
+    d_embed, owed = np.empty((WIDTH, n), np.float32), np.empty((EXPERTS, n), np.float32)
+    for a in range(0, n, BLOCK * span):
+        columns = slice(a, a + BLOCK * span)
+        rows = embed.take(seen[columns], axis=0)
+        x = np.ascontiguousarray(rows.T)
+        made = np.ones((3 * WIDTH + 1, len(rows)), np.float32)  # queries, keys, values and a line of ones
+        np.matmul(into, x, out=made[:-1])
+        q, k, v = _by_window(made[:WIDTH], span), _by_window(made[WIDTH: 2 * WIDTH], span), _by_window(made[2 * WIDTH:], span)
+        look = np.ascontiguousarray(k.transpose(0, 2, 1)) @ q
+        look += mask
+        _looks(look)
+        # the looks of a place are left as they are; what is made of them is divided by their sum
+        found = np.empty((WIDTH + 1, len(rows)), np.float32)
+        np.matmul(v, look, out=_by_window(found, span))
+        whole, found = found[-1], found[:-1]
+        found /= whole
+        h = x + found
+        gates = _softmax(w["gate"].T @ h, axis=0)
+        part = np.multiply(gates, experts.take(wanted[columns], axis=0).T, out=owed[:, columns])
+        part /= np.maximum(part.sum(axis=0), 1e-30)  # each expert's part in the outcome
+        gates -= part
+        gates /= np.float32(n)
+        d_gates += gates @ h.T
+        d_h = w["gate"] @ gates
+        # what a place adds up to over all it sees is its gradient times what it took from there
+        d_found = np.empty((WIDTH + 1, len(rows)), np.float32)
+        np.divide(d_h, whole, out=d_found[:-1])
+        d_found[-1] = -(d_found[:-1] * found).sum(axis=0)
+        d_windows = _by_window(d_found, span)
+        d_score = np.ascontiguousarray(v.transpose(0, 2, 1)) @ d_windows
+        d_score *= look
+        by_place += d_score.sum(axis=0)
+        d_made = np.empty((3 * WIDTH, len(rows)), np.float32)
+        np.matmul(k, d_score, out=_by_window(d_made[:WIDTH], span))
+        d_made[:WIDTH] /= _SCALE
+        np.matmul(q, d_score.transpose(0, 2, 1), out=_by_window(d_made[WIDTH: 2 * WIDTH], span))
+        np.matmul(d_windows[:, :-1], look.transpose(0, 2, 1), out=_by_window(d_made[2 * WIDTH:], span))
+        d_into += d_made @ rows
+        np.add(d_h, back @ d_made, out=d_embed[:, columns])
+    g = dict(zip(("q", "k", "v"), np.split(d_into.T, 3, axis=1))) | {"gate": d_gates.T}
+    distance = np.maximum(np.arange(span) - np.arange(span)[:, None], 0)
+    g["bias"] = np.bincount(distance.ravel(), by_place.ravel(), span)
+    g["embed"] = np.zeros((size, WIDTH), np.float32)
+    g["embed"][used] = np.stack([np.bincount(seen, x, len(used)) for x in d_embed], axis=1)
+    return g, used, np.stack([np.bincount(wanted, x, len(used)) for x in owed], axis=1)
+
+
+def _by_window(lines: np.ndarray, span: int) -> np.ndarray:
+    """A view of lines over all places as windows x lines x places."""
+    return lines.reshape(len(lines), -1, span).transpose(1, 0, 2)
+
+
+def _descend(w: dict, moments: dict, g: dict, step: int, rate: float) -> None:
+    """One gradient step (Adam), some thousand weights at a time."""
+    steepness, rate = np.float32((1 - 0.99 ** step) ** -0.5), np.float32(rate / (1 - 0.9 ** step))
     for name in g:
-        slope, (first, second) = g[name].astype(np.float32), moments[name]
-        first += np.float32(0.1) * (slope - first)
-        second += np.float32(0.01) * (slope * slope - second)
-        size_of = np.sqrt(second * np.float32(1 / (1 - 0.99 ** step)))
-        size_of += np.float32(1e-8)
-        w[name] -= np.float32(rate / (1 - 0.9 ** step)) * first / size_of
-    return counts
+        weights, slopes = w[name].reshape(-1), g[name].astype(np.float32, copy=False).reshape(-1)
+        firsts, seconds = (x.reshape(-1) for x in moments[name])
+        for a in range(0, len(weights), 1 << 14):
+            slope, first, second = (x[a: a + (1 << 14)] for x in (slopes, firsts, seconds))
+            first *= np.float32(0.9)
+            first += np.float32(0.1) * slope
+            second *= np.float32(0.99)
+            second += np.float32(0.01) * np.square(slope)
+            if step % 128 == 0:  # numbers that fade away would become slow to calculate with
+                first[np.abs(first) < 1e-30] = 0
+                second[second < 1e-30] = 0
+            change = np.sqrt(second)
+            change *= steepness
+            change += np.float32(1e-8)
+            np.divide(first, change, out=change)
+            change *= rate
+            weights[a: a + (1 << 14)] -= change
 
 
 def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> LanguageModel:
@@ -174,14 +225,17 @@ def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> Lan
         own = {k: w[k].copy() for k in names}
         moments = {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in own.items()}
         seen, step, stream = np.zeros(coder.size), 0, np.array([coder.end])
-        counts = FIRST_WEIGHT * start.astype(np.float64)  # what is counted soon outweighs the first guess
+        counts = FIRST_WEIGHT * start.T.astype(np.float64)  # what is counted soon outweighs the first guess
+        totals = counts.sum(axis=0)
 
         def learn(begins: np.ndarray, step: int) -> int:
             begins = random.permutation(begins)
             for a in range(0, len(begins), REFINING_BATCH):
                 step += 1
-                experts = counts / counts.sum(axis=1, keepdims=True)
-                counts[:] += _step(own, moments, stream, begins[a: a + REFINING_BATCH], step, 0.01 / np.sqrt(step), experts.astype(np.float32))
+                g, used, owed = _gradients(own, stream, begins[a: a + REFINING_BATCH], counts, totals)
+                counts[used] += owed
+                totals[:] += owed.sum(axis=0)
+                _descend(own, moments, g, step, 0.01 / np.sqrt(step))
             return step
 
         for batch in text_slices(batches, "ids", SLICE_IDS * coder.kind.itemsize):
@@ -199,8 +253,8 @@ def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> Lan
                 stream = np.resize(stream, span + 1)
             learn(np.minimum(span * np.arange(-(-(len(stream) - 1) // span)), len(stream) - span - 1), step)
         n = seen.sum()
-        counts -= FIRST_WEIGHT * start
-        flat = np.concatenate([*[own[k].ravel() * n for k in names], counts.ravel(), seen])
+        counts -= FIRST_WEIGHT * start.T
+        flat = np.concatenate([*[own[k].ravel() * n for k in names], counts.T.ravel(), seen])
         for part, values in enumerate(np.array_split(flat, PARTS)):
             yield pa.RecordBatch.from_pylist([{"part": part, "n": n, "total": values}], _PARTS_SCHEMA)
 
@@ -231,6 +285,11 @@ def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> Lan
                          np.ascontiguousarray(chances.T), chances[:, _subwords(tokenizer).begins_word].sum(axis=1))
 
 
+def _windows(lines: np.ndarray) -> np.ndarray:
+    """A view of lines over all places as overlapping windows x lines x places; each window begins ``HALF`` places on."""
+    return np.lib.stride_tricks.sliding_window_view(lines, 2 * HALF, axis=1)[:, ::HALF].transpose(1, 0, 2)
+
+
 def score_subwords(model: LanguageModel, ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Natural logarithms of each subword's chance and of the chance that a word begins at its place.
 
@@ -238,29 +297,38 @@ def score_subwords(model: LanguageModel, ids: np.ndarray, offsets: np.ndarray, e
     """
     sizes = np.diff(offsets)
     windows = -(-sizes // HALF)
-    text = np.repeat(np.arange(len(sizes)), windows)
-    first = HALF * (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows))  # scored in its text
+    first = np.cumsum(windows) - windows
+    # each text is laid out in whole windows, so that what a window sees is a stretch of the places before it
+    place = np.arange(len(ids)) + np.repeat(HALF * first - offsets[:-1], sizes)
+    wanted = np.full(HALF * windows.sum(), end)
+    wanted[place] = ids
+    first = first[sizes > 0]
+    seen = np.concatenate([np.full(HALF + 1, end), wanted[:-1]])
+    seen[HALF * (first + 1)] = end
+    opens = np.zeros(windows.sum(), bool)
+    opens[first] = True
     mask = _masked(model.bias, HALF, 2 * HALF)
-    out, begins = np.zeros(len(ids), np.float32), np.zeros(len(ids), np.float32)
-    for a in range(0, len(text), 512):
-        start, base, size = first[a: a + 512, None], offsets[text[a: a + 512]][:, None], sizes[text[a: a + 512]][:, None]
-        place = start + np.arange(-HALF, HALF) - 1  # what is seen: the subwords before those scored
-        seen = np.where((place >= 0) & (place < size), ids[np.clip(base + place, 0, len(ids) - 1)], end)
-        scored = start + np.arange(HALF)
-        good = scored < size
-        score = model.query.take(seen[:, HALF:], axis=0) @ np.ascontiguousarray(model.key.take(seen, axis=0).transpose(0, 2, 1))
+    chance, begins = np.zeros(len(wanted), np.float32), np.zeros(len(wanted), np.float32)
+    for a in range(0, len(opens), 2 * BLOCK):
+        first = opens[a: a + 2 * BLOCK]
+        sees, columns = seen[HALF * a: HALF * (a + len(first) + 1)], slice(HALF * a, HALF * (a + len(first)))
+        key = _windows(model.key.take(sees, axis=0).T).transpose(0, 2, 1)
+        query = np.ascontiguousarray(model.query.take(sees[HALF:], axis=0).reshape(-1, HALF, WIDTH).transpose(0, 2, 1))
+        value = np.ones((WIDTH + 1, len(sees)), np.float32)  # the line of ones adds up the looks
+        value[:-1] = model.value.take(sees, axis=0).T
+        score = key @ query
         score += mask
-        score[start[:, 0] == 0, :, :HALF] = -1e9  # before the text begins
+        score[first, :HALF] = -1e9  # before the text begins
         _looks(score)
-        h = score @ model.value.take(seen, axis=0)
-        h /= (score @ np.ones(2 * HALF, np.float32))[..., None]
-        h += model.own.take(seen[:, HALF:], axis=0)
-        gates = _softmax(h @ model.gate)
-        wanted = ids[np.minimum(base + scored, len(ids) - 1)]
-        chance = np.einsum("whe,whe->wh", gates, model.chances.take(wanted, axis=0))
-        at = (base + scored)[good]
-        out[at], begins[at] = np.log(chance[good]), np.log((gates @ model.begin)[good])
-    return out, begins
+        found = np.empty((WIDTH + 1, HALF * len(first)), np.float32)
+        np.matmul(_windows(value), score, out=_by_window(found, HALF))
+        h = found[:-1] / found[-1]
+        h += model.own.take(sees[HALF:], axis=0).T
+        gates = _softmax(model.gate.T @ h, axis=0)
+        begins[columns] = model.begin @ gates
+        gates *= model.chances.take(wanted[columns], axis=0).T
+        chance[columns] = gates.sum(axis=0)
+    return np.log(chance[place]), np.log(begins[place])
 
 
 class _Subwords:
@@ -278,14 +346,16 @@ class _Subwords:
         self.begins_word = np.zeros(self.size, bool)
         self.begins_word[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith("Ġ")] + [self.end]] = True
         self.kind = np.dtype(np.uint16 if self.size <= 1 << 16 else np.uint32)  # of stored ids
-        # the bytes that each subword stands for, end to end
+        # length and hash sum of the bytes that each subword stands for
         byte = {letter: b for b, letter in byte_letters().items()}
         spelled = [b""] * self.size
         for token, i in self.tokenizer.get_vocab().items():
             spelled[i] = bytes(byte[c] for c in token if c in byte)
-        self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
-        self.lengths = np.fromiter(map(len, spelled), np.int64, self.size)
-        self.places = np.cumsum(self.lengths) - self.lengths
+        lengths = np.fromiter(map(len, spelled), np.int64, self.size)
+        ends = np.cumsum(lengths)
+        # the blank before a word is no part of it
+        self.lengths = lengths - self.begins_word
+        self.sums = word_sums(np.frombuffer(b"".join(spelled), np.uint8), ends - self.lengths, ends)
         self.hashes, self.begins, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.again = np.zeros(0, bool)  # whether a word was met in a later slice too
 
@@ -308,18 +378,18 @@ class _Subwords:
         own, example, place = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > KNOWN_WORDS:
             self._forget()
-        fresh = ~np.isin(own, self.hashes, assume_unique=True)
+        known = np.searchsorted(self.hashes, own)
+        fresh = self.hashes[np.minimum(known, len(self.hashes) - 1)] != own if len(self.hashes) else np.ones(len(own), bool)
         if fresh.any():
             text = data.tobytes().lower()
             ids, sizes = self._encoded([text[a:b] for a, b in zip(starts[example[fresh]].tolist(), ends[example[fresh]].tolist())])
-            hashes = np.concatenate([self.hashes, own[fresh]])
-            order = np.argsort(hashes)
-            self.hashes = hashes[order]
-            self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])[order]
-            self.sizes = np.concatenate([self.sizes, sizes])[order]
-            self.again = np.concatenate([self.again, np.zeros(len(sizes), bool)])[order]
+            at = known[fresh]
+            self.hashes = np.insert(self.hashes, at, own[fresh])
+            self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes = np.insert(self.sizes, at, sizes)
+            self.again = np.insert(self.again, at, False)
             self.ids = np.concatenate([self.ids, ids])
-        known = np.searchsorted(self.hashes, own)
+            known += np.cumsum(fresh) - fresh  # each moved by the new words before it
         self.again[known[~fresh]] = True
         sizes = self.sizes[known[place]]
         return self.ids[_ranges(self.begins[known[place]], sizes)], sizes
@@ -332,10 +402,7 @@ class _Subwords:
     def words(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash of each word, A-Z in lower case, and where its subwords begin."""
         first = np.flatnonzero(self.begins_word[ids])
-        lengths = self.lengths[ids]
-        data = self.spelled[_ranges(self.places[ids], lengths)]
-        bounds = np.concatenate(([0], np.cumsum(lengths)))[np.append(first, len(ids))]
-        return word_hashes(data, bounds[:-1] + 1, bounds[1:]), first  # without the blank before it
+        return joined_hashes(self.sums[ids], self.lengths[ids], first), first
 
     def _forget(self) -> None:
         """Keep only words that were met again since the last time; none if they are too many."""
@@ -374,7 +441,7 @@ def encoded(texts: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", COUNTED_BYTES):
         data, offsets = text_bytes(batch.column("text"))
         starts, ends, _ = word_spans(data, offsets)
         words, counts = np.unique(word_hashes(data, starts, ends), return_counts=True)

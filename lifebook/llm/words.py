@@ -64,6 +64,24 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The 64-bit hash of each span of ``data``; spans ascend and do not overlap."""
+    return mix(word_sums(data, starts, ends) + (ends - starts).astype(np.uint64))
+
+
+def joined_hashes(sums: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hashes of words given in pieces: each piece's sum and length, and where each word's pieces begin."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    ends = np.cumsum(lengths)
+    before = ends - lengths
+    inside = before - np.repeat(before[first], np.diff(first, append=len(sums)))
+    longest = int(inside.max())
+    powers = _POWERS if longest < len(_POWERS) else _powers(_BASE, longest + 1)
+    sizes = np.diff(before[first], append=ends[-1])
+    return mix(np.add.reduceat(sums * powers[inside], first) + sizes.astype(np.uint64))
+
+
+def word_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The polynomial of each span's bytes, from which its hash is made."""
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -78,7 +96,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         begin, end = starts[at:to] - low, ends[at:to] - low
         out[at:to] = (sums[end] - sums[begin]) * inverses[begin]
         at = to
-    return mix(out + (ends - starts).astype(np.uint64))
+    return out
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -50,3 +50,41 @@ def test_words_encoded_together_are_as_encoded_alone(monkeypatch):
     # a word met again outlasts those met once
     coder._forget()
     assert coder.hashes.tolist() == [hashes[0]]
+
+
+def test_words_stay_known_among_many_others(monkeypatch):
+    coder = L._Subwords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    data, offsets = text_bytes(pa.array([" ".join(map(str, range(200_000)))]))  # made up for the test
+    starts, ends, _ = word_spans(data, offsets)
+    hashes = word_hashes(data, starts, ends)
+    ids, sizes = coder.encode(data, starts, ends, hashes)
+    monkeypatch.setattr(coder, "_encoded", None)  # nothing is left to encode
+    again, sizes_again = coder.encode(data, starts, ends, hashes)
+    assert np.array_equal(ids, again) and np.array_equal(sizes, sizes_again)
+
+
+def test_gradients_are_the_slopes_of_the_loss():
+    random, size, span = np.random.default_rng(5), 40, 2 * L.HALF
+    shapes = {"embed": (size, L.WIDTH), "q": (L.WIDTH, L.WIDTH), "k": (L.WIDTH, L.WIDTH), "v": (L.WIDTH, L.WIDTH),
+              "bias": (span,), "gate": (L.WIDTH, L.EXPERTS)}
+    w = {name: random.normal(size=shape, scale=0.5).astype(np.float32) for name, shape in shapes.items()}
+    counts = random.random((size, L.EXPERTS)) ** 4
+    totals = counts.sum(axis=0)
+    stream, at = random.integers(0, size, 3 * span * L.BLOCK), span * random.permutation(2 * L.BLOCK + 1)  # not in whole blocks
+
+    def loss(w: dict) -> float:
+        w = {name: x.astype(np.float64) for name, x in w.items()}
+        places = at[:, None] + np.arange(span + 1)
+        x, wanted = w["embed"][stream[places[:, :-1]]], stream[places[:, 1:]]
+        apart = np.arange(span)[:, None] - np.arange(span)
+        look = (x @ w["q"]) @ (x @ w["k"]).transpose(0, 2, 1) / L.WIDTH ** 0.5 + w["bias"][np.maximum(apart, 0)]
+        look = np.where(apart >= 0, np.exp(look), 0)
+        gates = np.exp((x + look / look.sum(axis=-1, keepdims=True) @ (x @ w["v"])) @ w["gate"])
+        return -np.log((gates / gates.sum(axis=-1, keepdims=True) * (counts / totals)[wanted]).sum(axis=-1)).mean()
+
+    g, used, owed = L._gradients(w, stream, at, counts, totals)
+    assert owed.sum() == pytest.approx(len(at) * span, rel=1e-5) and set(used) <= set(range(size))
+    for name in w:
+        way = random.normal(size=w[name].shape)
+        ahead, behind = ({**w, name: w[name] + step * way} for step in (1e-4, -1e-4))
+        assert (g[name] * way).sum() == pytest.approx((loss(ahead) - loss(behind)) / 2e-4, rel=1e-3, abs=1e-5), name
