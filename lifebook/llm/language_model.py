@@ -40,8 +40,8 @@ FIRST_WEIGHT = 1_000     # subwords that an expert's distribution before countin
 PARTS = 64               # that the weights are cut into to be averaged
 SLICE_IDS = 400_000      # subwords handled at once inside a task
 COMMON_WORDS = 1 << 18   # most frequent words whose counts every task holds; the others are joined
-COUNTED_BYTES = 8 << 20  # of text whose words are counted at once: the more, the fewer counts to add up
-KNOWN_WORDS = 1_000_000  # words whose subwords a worker remembers, in about 40 MB
+COUNTED_BYTES = 4 << 20  # of text whose words are counted at once: the more, the fewer counts to add up
+KNOWN_WORDS = 600_000    # words whose subwords a worker remembers, in about 25 MB
 TOGETHER = 50            # words that the tokenizer gets as one text
 WORD_SHARE = 0.2         # weight of the corpus counts in a word's chance
 
@@ -285,11 +285,6 @@ def refined(learned: DataFrame, tokenizer: str, w: dict[str, np.ndarray]) -> Lan
                          np.ascontiguousarray(chances.T), chances[:, _subwords(tokenizer).begins_word].sum(axis=1))
 
 
-def _windows(lines: np.ndarray) -> np.ndarray:
-    """A view of lines over all places as overlapping windows x lines x places; each window begins ``HALF`` places on."""
-    return np.lib.stride_tricks.sliding_window_view(lines, 2 * HALF, axis=1)[:, ::HALF].transpose(1, 0, 2)
-
-
 def score_subwords(model: LanguageModel, ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Natural logarithms of each subword's chance and of the chance that a word begins at its place.
 
@@ -312,16 +307,17 @@ def score_subwords(model: LanguageModel, ids: np.ndarray, offsets: np.ndarray, e
     for a in range(0, len(opens), 2 * BLOCK):
         first = opens[a: a + 2 * BLOCK]
         sees, columns = seen[HALF * a: HALF * (a + len(first) + 1)], slice(HALF * a, HALF * (a + len(first)))
-        key = _windows(model.key.take(sees, axis=0).T).transpose(0, 2, 1)
+        key = model.key.take(sees, axis=0).reshape(-1, HALF, WIDTH)
         query = np.ascontiguousarray(model.query.take(sees[HALF:], axis=0).reshape(-1, HALF, WIDTH).transpose(0, 2, 1))
         value = np.ones((WIDTH + 1, len(sees)), np.float32)  # the line of ones adds up the looks
         value[:-1] = model.value.take(sees, axis=0).T
-        score = key @ query
+        value = _by_window(value, HALF)
+        score = np.concatenate([key[:-1], key[1:]], axis=1) @ query
         score += mask
         score[first, :HALF] = -1e9  # before the text begins
         _looks(score)
         found = np.empty((WIDTH + 1, HALF * len(first)), np.float32)
-        np.matmul(_windows(value), score, out=_by_window(found, HALF))
+        np.matmul(np.concatenate([value[:-1], value[1:]], axis=2), score, out=_by_window(found, HALF))
         h = found[:-1] / found[-1]
         h += model.own.take(sees[HALF:], axis=0).T
         gates = _softmax(model.gate.T @ h, axis=0)
